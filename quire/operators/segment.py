@@ -81,7 +81,7 @@ def number_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Da
                     (F.col("lines_before") + F.col("rn") - 1).cast("bigint").alias("line_index")))
 
 
-def _with_cut_layout(cleaned: DataFrame, marker: str) -> DataFrame:
+def cut_layout(cleaned: DataFrame, marker: str = MARKER) -> DataFrame:
     """Steps 2 and 3: per line, the book number of its first piece and
     whether its edges belong to a line-spanning marker."""
     in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
@@ -132,7 +132,10 @@ def _with_cut_layout(cleaned: DataFrame, marker: str) -> DataFrame:
                 F.coalesce("next_starts_year", "next_first_starts_year", F.lit(False))
                  .alias("next_starts_year"),
                 (is_first_in_chunk & F.col("is_first_chunk")).alias("is_file_start"),
-                (F.col("chunk_cuts_before") + F.col("cuts_before")).cast("bigint").alias("first_book")))
+                (F.col("chunk_cuts_before") + F.col("cuts_before")).cast("bigint").alias("first_book"),
+                (F.col("own_cuts") + F.coalesce(
+                    F.col("ends_cr") & F.coalesce("next_starts_year", "next_first_starts_year"),
+                    F.lit(False)).cast("int")).alias("line_cuts")))
 
 
 def _cut_text(prev_ends_cr: Column, next_starts_year: Column) -> Column:
@@ -155,7 +158,11 @@ def split_lines_into_books(cleaned: DataFrame, marker: str = MARKER) -> DataFram
     """Books from cleaned, distinct, chunked lines (``file, chunk, line_no,
     text`` laid out by ``distinct_lines``). Returns ``file, book_no, book``
     with empty and space-only books dropped; other books stay untrimmed."""
-    laid_out = _with_cut_layout(cleaned, marker)
+    return books_from_layout(cut_layout(cleaned, marker), marker)
+
+
+def books_from_layout(laid_out: DataFrame, marker: str = MARKER) -> DataFrame:
+    """Steps 4 and 5: cut each line and assemble the books."""
     cut = F.split(_cut_text(F.col("prev_ends_cr"), F.col("next_starts_year")),
                   f"{marker}|{_SPAN_CUT}", -1)
     pieces = (laid_out
@@ -176,10 +183,10 @@ def split_lines_into_books(cleaned: DataFrame, marker: str = MARKER) -> DataFram
     return books.where(F.trim("book") != "")
 
 
-def books_from_lines(lines: DataFrame, fold: bool = False, marker: str = MARKER,
-                     chunk_lines: int = DEFAULT_CHUNK_LINES,
-                     max_lines: int | None = None) -> DataFrame:
-    """The whole ingest: landed lines (``file, line_no, line``) to books.
+def clean_lines(lines: DataFrame, fold: bool = False,
+                chunk_lines: int = DEFAULT_CHUNK_LINES,
+                max_lines: int | None = None) -> DataFrame:
+    """Distinct, chunked, cleaned lines: ``file, chunk, line_no, text``.
 
     Repeated deliveries count once; a null line reads as empty. With
     ``max_lines``, each file keeps only its first ``max_lines`` distinct
@@ -191,6 +198,23 @@ def books_from_lines(lines: DataFrame, fold: bool = False, marker: str = MARKER,
         dl = distinct_lines(kept.select("file", "line_no", "line"), chunk_lines)
     else:
         dl = distinct_lines(src, chunk_lines)
-    cleaned = dl.select("file", "chunk", "line_no",
-                        clean_text(F.coalesce(F.col("line"), F.lit("")), fold=fold).alias("text"))
+    return dl.select("file", "chunk", "line_no",
+                     clean_text(F.coalesce(F.col("line"), F.lit("")), fold=fold).alias("text"))
+
+
+def marker_counts(laid_out: DataFrame) -> DataFrame:
+    """``file, markers``: marker matches the ingest cuts at in each file."""
+    return laid_out.groupBy("file").agg(F.sum("line_cuts").cast("bigint").alias("markers"))
+
+
+def books_from_lines(lines: DataFrame, fold: bool = False, marker: str = MARKER,
+                     chunk_lines: int = DEFAULT_CHUNK_LINES,
+                     max_lines: int | None = None) -> DataFrame:
+    """The whole ingest: landed lines (``file, line_no, line``) to books.
+
+    Repeated deliveries count once; a null line reads as empty. With
+    ``max_lines``, each file keeps only its first ``max_lines`` distinct
+    lines by line number.
+    """
+    cleaned = clean_lines(lines, fold, chunk_lines, max_lines)
     return split_lines_into_books(cleaned, marker)

@@ -1,0 +1,85 @@
+"""Keyed upserts into a Parquet table, without a table format that offers MERGE.
+
+The table lives in numbered versions, ``<table>/v=<n>``. An upsert reads the
+newest version, replaces the rows whose key appears in the change set (and
+optionally deletes given keys), writes the result as the next version and
+only then becomes visible: readers always pick the newest complete version
+(one with a ``_SUCCESS`` marker), so a failed write never exposes half a
+table. The version a run replaces is removed only if that same run wrote it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quire.session import table_location
+
+_written_this_run: set[str] = set()
+
+
+def _jvm_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jvm, fs, hpath
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions of the table at ``root``, oldest first."""
+    jvm, fs, hroot = _jvm_fs(spark, root)
+    if not fs.exists(hroot):
+        return []
+    out = []
+    for st in fs.listStatus(hroot):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
+    root = root or table_location(spark, name)
+    vs = versions(spark, root)
+    if not vs:
+        return None
+    return spark.read.parquet(f"{root}/v={vs[-1]}")
+
+
+def write_version(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write ``df`` as the next version of table ``name``; return it read back."""
+    spark = df.sparkSession
+    root = root or table_location(spark, name)
+    vs = versions(spark, root)
+    nxt = (vs[-1] + 1) if vs else 0
+    target = f"{root}/v={nxt}"
+    df.write.mode("errorifexists").parquet(target)
+    _written_this_run.add(target)
+    if vs:
+        prev = f"{root}/v={vs[-1]}"
+        if prev in _written_this_run:
+            _, fs, hprev = _jvm_fs(spark, prev)
+            fs.delete(hprev, True)
+            _written_this_run.discard(prev)
+    return spark.read.parquet(target).select(*df.columns)
+
+
+def upsert_table(changes: DataFrame, name: str, key: list[str],
+                 deleted_keys: DataFrame | None = None, root: str | None = None) -> DataFrame:
+    """Insert or replace ``changes`` by ``key``; drop ``deleted_keys``.
+
+    The merge is an anti join of the current version against the changed
+    and deleted keys plus a union with the changes: two shuffles on the key,
+    no row of the current table is read twice.
+    """
+    spark = changes.sparkSession
+    current = read_latest(spark, name, root)
+    if current is None:
+        merged = changes
+    else:
+        keep = current.join(changes.select(*key), key, "left_anti")
+        if deleted_keys is not None:
+            keep = keep.join(deleted_keys.select(*key), key, "left_anti")
+        merged = keep.select(*changes.columns).unionByName(changes)
+    return write_version(merged, name, root)
