@@ -15,7 +15,7 @@ from quire.functions.text import clean_text
 from quire.operators import genres as g
 from quire.operators import stats
 from quire.operators.registry import file_corpus
-from quire.plans.ingest import load_books
+from quire.plans.ingest import BOOKS_CTE_SQL, load_books
 from quire.sources.tables import read_documents, read_dump_files, read_genre_keywords
 from quire.sources.warehouse import write_table
 
@@ -85,3 +85,60 @@ def document_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, count``: W2 word counts over the kept documents."""
     return stats.word_frequencies(document_books(spark, tables_dir))
+
+
+# DuckDB SQL for the genre jobs: a book's genre is the first (by priority,
+# then name) genre with a keyword inside the lower-cased text.
+_GENRES_CTE_SQL = r""",
+lexicon AS (SELECT DISTINCT genre, priority, keyword FROM genre_keywords),
+hits AS (SELECT b.file, b.book_no, l.genre, l.priority FROM books b
+         JOIN lexicon l ON contains(lower(b.book), l.keyword)),
+firsts AS (SELECT file, book_no, genre FROM (
+             SELECT *, row_number() OVER (PARTITION BY file, book_no ORDER BY priority, genre) AS rn
+             FROM hits) WHERE rn = 1),
+labelled AS (SELECT b.file, b.book_no, coalesce(f.genre, 'Unknown') AS genre
+             FROM books b LEFT JOIN firsts f USING (file, book_no))
+"""
+BOOK_GENRES_SQL = "WITH " + BOOKS_CTE_SQL + _GENRES_CTE_SQL + "SELECT file, book_no, genre FROM labelled"
+BOOK_GENRES_WHOLE_WORD_SQL = BOOK_GENRES_SQL.replace(
+    "contains(lower(b.book), l.keyword)",
+    "regexp_matches(' ' || lower(b.book) || ' ', '[^A-Za-z0-9_]' || "
+    "regexp_escape(l.keyword) || '[^A-Za-z0-9_]')")
+GENRE_COUNTS_SQL = ("WITH " + BOOKS_CTE_SQL + _GENRES_CTE_SQL
+                    + "SELECT genre, count(*)::BIGINT AS count FROM labelled GROUP BY genre "
+                      "ORDER BY count DESC, genre")
+GENRE_KEYWORD_HITS_SQL = "WITH " + BOOKS_CTE_SQL + _GENRES_CTE_SQL + r"""
+SELECT l.genre, l.keyword,
+       count(b.book_no)::BIGINT AS books,
+       count(b.book_no) FILTER (WHERE lb.genre = l.genre)::BIGINT AS won
+FROM lexicon l
+LEFT JOIN books b ON contains(lower(b.book), l.keyword)
+LEFT JOIN labelled lb ON lb.file = b.file AND lb.book_no = b.book_no
+GROUP BY l.genre, l.keyword
+"""
+GENRE_COUNTS_BY_CORPUS_SQL = "WITH " + BOOKS_CTE_SQL + _GENRES_CTE_SQL + r""",
+reg AS (SELECT path AS file, CASE WHEN lower(trim(corpus)) = '' THEN NULL
+               ELSE lower(trim(corpus)) END AS corpus
+        FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY registered_at DESC,
+                                           file_id DESC) AS rn FROM dump_files) WHERE rn = 1)
+SELECT reg.corpus, labelled.genre, count(*)::BIGINT AS books
+FROM labelled LEFT JOIN reg USING (file) GROUP BY ALL
+"""
+_DOCUMENT_BOOKS_CTE_SQL = r"""
+books AS (SELECT doc_id, regexp_replace(lower(text), '[^a-z0-9.!?\t\n\x0B\f\r ]', '', 'g') AS book
+          FROM documents WHERE trim(regexp_replace(lower(text), '[^a-z0-9.!?\t\n\x0B\f\r ]', '', 'g'),
+                                    ' ') <> '')
+"""
+DOCUMENT_WORD_FREQUENCIES_SQL = "WITH " + _DOCUMENT_BOOKS_CTE_SQL + r""",
+w AS (SELECT regexp_replace(unnest(regexp_extract_all(book, '[^\t\n\x0B\f\r ]+')), '[.!?]', '', 'g')
+             AS word FROM books)
+SELECT word, count(*)::BIGINT AS count FROM w WHERE word <> '' GROUP BY word
+"""
+DOCUMENT_GENRES_SQL = "WITH " + _DOCUMENT_BOOKS_CTE_SQL + r""",
+lexicon AS (SELECT DISTINCT genre, priority, keyword FROM genre_keywords),
+firsts AS (SELECT doc_id, genre FROM (
+             SELECT b.doc_id, l.genre, row_number() OVER (PARTITION BY b.doc_id
+                                                          ORDER BY l.priority, l.genre) AS rn
+             FROM books b JOIN lexicon l ON contains(lower(b.book), l.keyword)) WHERE rn = 1)
+SELECT b.doc_id, coalesce(f.genre, 'Unknown') AS genre FROM books b LEFT JOIN firsts f USING (doc_id)
+"""

@@ -103,3 +103,69 @@ def current_file_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = file_registry(read_dump_files(spark, tables_dir), read_dump_lines(spark, tables_dir))
     upsert_table(registry, "file_registry", ["path"])
     return registry
+
+
+# DuckDB SQL stating the ingest directly: join each file's distinct lines in
+# order, clean the whole text once and split it at every marker.
+BOOKS_CTE_SQL = r"""
+lines AS (SELECT DISTINCT file, line_no, line FROM dump_lines),
+file_texts AS (
+  SELECT file,
+         regexp_replace(lower(string_agg(coalesce(line, ''), ' ' ORDER BY line_no)),
+                        '[^a-z0-9.!?\t\n\x0B\f\r ]', '', 'g') AS text
+  FROM lines GROUP BY file),
+file_parts AS (
+  SELECT file, regexp_split_to_array(text, 'isbn|copyright [0-9]{4}') AS parts FROM file_texts),
+books AS (
+  SELECT file, book_no, book FROM (
+    SELECT file, (generate_subscripts(parts, 1) - 1)::BIGINT AS book_no, unnest(parts) AS book
+    FROM file_parts)
+  WHERE trim(book, ' ') <> '')
+"""
+
+INGEST_BOOKS_SQL = "WITH " + BOOKS_CTE_SQL + "SELECT file, book_no, book FROM books"
+
+INGEST_BOOKS_FOLDED_SQL = INGEST_BOOKS_SQL.replace(
+    "lower(string_agg(coalesce(line, ''), ' ' ORDER BY line_no))",
+    "translate(lower(string_agg(coalesce(line, ''), ' ' ORDER BY line_no)), "
+    "'àáâãäåèéêëìíîïòóôõöùúûüýÿ', 'aaaaaaeeeeiiiiooooouuuuyy')")
+
+INGEST_BOOKS_CAPPED_SQL = INGEST_BOOKS_SQL.replace(
+    "lines AS (SELECT DISTINCT file, line_no, line FROM dump_lines)",
+    "lines AS (SELECT file, line_no, line FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY file ORDER BY line_no) AS rn FROM (SELECT DISTINCT file, line_no, line "
+    "FROM dump_lines)) WHERE rn <= 80000)")
+
+DISTINCT_LINES_SQL = r"""
+SELECT file, line_no, line,
+       (row_number() OVER (PARTITION BY file ORDER BY line_no) - 1)::BIGINT AS line_index
+FROM (SELECT DISTINCT file, line_no, line FROM dump_lines)
+"""
+
+FILE_REGISTRY_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY registered_at DESC, file_id DESC) AS rn,
+         count(*) OVER (PARTITION BY path) AS registrations
+  FROM dump_files)
+SELECT path, file_id,
+       CASE WHEN lower(trim(corpus)) = '' THEN NULL ELSE lower(trim(corpus)) END AS corpus,
+       registered_at, registrations::BIGINT AS registrations,
+       path IN (SELECT DISTINCT file FROM dump_lines) AS has_lines
+FROM ranked WHERE rn = 1
+"""
+
+INGEST_QUALITY_SQL = "WITH " + BOOKS_CTE_SQL + r""",
+raw AS (SELECT file, count(*) AS rows, min(landed_at) AS first_landed_at,
+               max(landed_at) AS last_landed_at FROM dump_lines GROUP BY file),
+dl AS (SELECT file, count(*) AS distinct_lines, count(*) FILTER (WHERE line IS NULL) AS null_lines,
+              count(*) FILTER (WHERE regexp_full_match(line, '[\t\n\x0B\f\r ]*')) AS blank_lines
+       FROM lines GROUP BY file),
+mk AS (SELECT file, (len(parts) - 1)::BIGINT AS markers FROM file_parts),
+bk AS (SELECT file, count(*) AS books FROM books GROUP BY file)
+SELECT raw.file, raw.rows::BIGINT AS rows, dl.distinct_lines::BIGINT AS distinct_lines,
+       (raw.rows - dl.distinct_lines)::BIGINT AS repeated_rows, dl.null_lines::BIGINT AS null_lines,
+       dl.blank_lines::BIGINT AS blank_lines, coalesce(mk.markers, 0)::BIGINT AS markers,
+       coalesce(bk.books, 0)::BIGINT AS books, first_landed_at, last_landed_at,
+       raw.file IN (SELECT path FROM dump_files) AS registered
+FROM raw JOIN dl USING (file) LEFT JOIN mk USING (file) LEFT JOIN bk USING (file)
+"""

@@ -14,7 +14,7 @@ from quire.operators import genres as g
 from quire.operators import series as s
 from quire.operators import stats
 from quire.plans.genres import load_lexicon
-from quire.plans.ingest import BOOKS_TABLE, load_books
+from quire.plans.ingest import BOOKS_CTE_SQL, BOOKS_TABLE, load_books
 from quire.plans.topics import fitted_model
 from quire.sources.warehouse import write_table
 
@@ -76,3 +76,18 @@ def full_book_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = run_report(spark, tables_dir)
     counts = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(counts, "report string, row_count bigint")
+
+
+# DuckDB SQL for the series: identical texts merged, positioned by their
+# smallest (file, book_no).
+WORD_SENTENCE_SERIES_SQL = "WITH " + BOOKS_CTE_SQL + r""",
+g AS (SELECT min(file || chr(1) || lpad(book_no::VARCHAR, 20, '0')) AS first_key,
+             sum(len(regexp_extract_all(book, '[^\t\n\x0B\f\r ]+')))::BIGINT AS word_count,
+             sum(len(regexp_extract_all(book, '[^.!?\x00-\x20][^.!?]*')))::BIGINT AS sentence_count
+      FROM books GROUP BY book)
+SELECT (row_number() OVER (ORDER BY first_key) - 1)::BIGINT AS book_index, word_count,
+       sentence_count FROM g
+"""
+WORD_COUNT_SERIES_SQL = ("SELECT book_index, word_count FROM (" + WORD_SENTENCE_SERIES_SQL + ")")
+SENTENCE_COUNT_SERIES_SQL = ("SELECT book_index, sentence_count FROM ("
+                             + WORD_SENTENCE_SERIES_SQL + ")")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import s1_count, w1_count
 from quire.operators import stats
 from quire.operators.registry import file_corpus
-from quire.plans.ingest import load_books
+from quire.plans.ingest import BOOKS_CTE_SQL, load_books
 from quire.sources.tables import read_dump_files
 from quire.sources.warehouse import write_table
 
@@ -144,3 +144,68 @@ def duplicate_book_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts held by two or more books, with their first copy."""
     from quire.operators.series import duplicate_texts
     return duplicate_texts(load_books(spark, tables_dir))
+
+
+# DuckDB SQL for the statistics, over the books stated in BOOKS_CTE_SQL.
+# W1 words are runs of non-white-space; W2 words drop end marks.
+_W1 = r"'[^\t\n\x0B\f\r ]+'"
+_W2_CTE = r""",
+w1 AS (SELECT file, book_no, regexp_extract_all(book, {w1}) AS ws FROM books),
+w1pos AS (SELECT file, book_no, (generate_subscripts(ws, 1) - 1)::BIGINT AS pos,
+                 unnest(ws) AS w FROM w1),
+words AS (SELECT file, book_no, pos, regexp_replace(w, '[.!?]', '', 'g') AS word FROM w1pos
+          WHERE regexp_replace(w, '[.!?]', '', 'g') <> '')
+""".replace("{w1}", _W1)
+_PIECES_CTE = r""",
+bodies AS (SELECT file, book_no, book, regexp_replace(book, '[.!?]+$', '') AS body FROM books),
+arrays AS (SELECT file, book_no,
+                  CASE WHEN book = '' THEN [''] WHEN body = '' THEN []::VARCHAR[]
+                       ELSE string_split_regex(body, '[.!?]') END AS ps FROM bodies),
+pieces AS (SELECT file, book_no, (generate_subscripts(ps, 1) - 1)::BIGINT AS sentence_no,
+                  regexp_replace(unnest(ps), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS sentence
+           FROM arrays),
+lengths AS (SELECT *, CASE WHEN sentence = '' THEN 1
+                           ELSE len(regexp_extract_all(sentence, {w1})) END::BIGINT AS word_count
+            FROM pieces)
+""".replace("{w1}", _W1)
+
+BOOK_WORD_COUNTS_SQL = ("WITH " + BOOKS_CTE_SQL + "SELECT file, book_no, len(regexp_extract_all(book, "
+                        + _W1 + "))::BIGINT AS word_count FROM books")
+BOOK_SENTENCE_COUNTS_SQL = ("WITH " + BOOKS_CTE_SQL + r"SELECT file, book_no, "
+                            r"len(regexp_extract_all(book, '[^.!?\x00-\x20][^.!?]*'))::BIGINT "
+                            r"AS sentence_count FROM books")
+BOOK_WORDS_SQL = "WITH " + BOOKS_CTE_SQL + _W2_CTE + "SELECT file, book_no, pos, word FROM words"
+BOOK_WORD_FREQUENCIES_SQL = ("WITH " + BOOKS_CTE_SQL + _W2_CTE + "SELECT file, book_no, word, "
+                             "count(*)::BIGINT AS count FROM words GROUP BY ALL")
+WORD_FREQUENCIES_SQL = ("WITH " + BOOKS_CTE_SQL + _W2_CTE
+                        + "SELECT word, count(*)::BIGINT AS count FROM words GROUP BY word")
+TOP_WORDS_SQL = ("WITH " + BOOKS_CTE_SQL + _W2_CTE + ", f AS (SELECT word, count(*)::BIGINT AS count "
+                 "FROM words GROUP BY word) SELECT (row_number() OVER (ORDER BY count DESC, word))"
+                 "::INT AS rank, word, count FROM f ORDER BY rank LIMIT 100")
+TOTAL_WORD_OCCURRENCES_SQL = ("WITH " + BOOKS_CTE_SQL + _W2_CTE
+                              + "SELECT count(*)::BIGINT AS total_count FROM words")
+SENTENCE_LENGTHS_SQL = ("WITH " + BOOKS_CTE_SQL + _PIECES_CTE
+                        + "SELECT file, book_no, sentence_no, sentence, word_count FROM lengths")
+SENTENCE_LENGTH_DISTRIBUTION_SQL = ("WITH " + BOOKS_CTE_SQL + _PIECES_CTE + "SELECT word_count, "
+                                    "count(*)::BIGINT AS sentences FROM lengths GROUP BY word_count")
+FILE_SUMMARY_SQL = "WITH " + BOOKS_CTE_SQL + _W2_CTE + r""",
+reg AS (SELECT path AS file, CASE WHEN lower(trim(corpus)) = '' THEN NULL
+               ELSE lower(trim(corpus)) END AS corpus
+        FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY registered_at DESC,
+                                           file_id DESC) AS rn FROM dump_files) WHERE rn = 1),
+c AS (SELECT file, count(*) AS books,
+             sum(len(regexp_extract_all(book, '[^\t\n\x0B\f\r ]+'))) AS words,
+             sum(len(regexp_extract_all(book, '[^.!?\x00-\x20][^.!?]*'))) AS sentences
+      FROM books GROUP BY file),
+d AS (SELECT file, count(DISTINCT word) AS distinct_words FROM words GROUP BY file)
+SELECT c.file, reg.corpus, c.books::BIGINT AS books, c.words::BIGINT AS words,
+       c.sentences::BIGINT AS sentences, coalesce(d.distinct_words, 0)::BIGINT AS distinct_words
+FROM c LEFT JOIN d USING (file) LEFT JOIN reg USING (file)
+"""
+DUPLICATE_BOOK_TEXTS_SQL = "WITH " + BOOKS_CTE_SQL + r"""
+SELECT min(file || chr(1) || lpad(book_no::VARCHAR, 20, '0')) AS k, count(*)::BIGINT AS copies,
+       count(DISTINCT file)::BIGINT AS files FROM books GROUP BY book HAVING count(*) >= 2
+"""
+DUPLICATE_BOOK_TEXTS_SQL = (
+    "SELECT split_part(k, chr(1), 1) AS first_file, split_part(k, chr(1), 2)::BIGINT AS "
+    "first_book_no, copies, files FROM (" + DUPLICATE_BOOK_TEXTS_SQL + ")")

@@ -14,7 +14,7 @@ from quire.operators import topics as t
 from quire.operators.genres import label_genres
 from quire.operators.series import topic_series as series_of_topics
 from quire.plans.genres import load_lexicon
-from quire.plans.ingest import load_books
+from quire.plans.ingest import BOOKS_CTE_SQL, load_books
 from quire.session import checkpoint_root, table_location
 from quire.sources.warehouse import write_table
 
@@ -95,3 +95,19 @@ def genre_profile(labelled: DataFrame, mixtures: DataFrame) -> DataFrame:
     return (mixtures.join(labelled, KEY).groupBy("genre", "topic_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("books"),
                  F.avg("weight").alias("mean_weight")))
+
+
+# DuckDB SQL for the topic vocabulary: W4 tokens cut at single white-space
+# characters, trailing empty tokens dropped; top 5,000 by corpus count among
+# tokens in at least two books.
+TOPIC_VOCABULARY_SQL = "WITH " + BOOKS_CTE_SQL + r""",
+bodies AS (SELECT file, book_no, regexp_replace(lower(book), '[\t\n\x0B\f\r ]+$', '') AS body
+           FROM books),
+tokens AS (SELECT file, book_no, unnest(CASE WHEN body = '' THEN []::VARCHAR[]
+                                             ELSE string_split_regex(body, '[\t\n\x0B\f\r ]') END)
+                  AS term FROM bodies),
+per_term AS (SELECT term, count(*)::BIGINT AS tf, count(DISTINCT (file, book_no))::BIGINT AS df
+             FROM tokens GROUP BY term HAVING count(DISTINCT (file, book_no)) >= 2)
+SELECT (row_number() OVER (ORDER BY tf DESC, term) - 1)::INT AS term_id, term, tf, df
+FROM per_term ORDER BY tf DESC, term LIMIT 5000
+"""
