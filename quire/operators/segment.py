@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import MARKER, clean_text
 
 # Lines per numbering chunk. Bounds the rows any one window task sorts.
-DEFAULT_CHUNK_LINES = 1 << 16
+DEFAULT_CHUNK_LINES = 1 << 14
 
 # Stands in for a line-spanning marker; cleaned text never holds it.
 _SPAN_CUT = "\u0001"
@@ -47,15 +47,29 @@ _ENDS_WITH_COPYRIGHT = r"copyright\z"
 _STARTS_WITH_YEAR = r"^[0-9]{4}"
 
 
+def _chunk_bits(chunk_lines: int) -> int:
+    """Chunks are powers of two so that ``chunk`` is a shift of a non-null
+    column, which Spark knows is never null."""
+    bits = int(chunk_lines).bit_length() - 1
+    if chunk_lines < 1 or (1 << bits) != chunk_lines:
+        raise ValueError("chunk_lines must be a power of two")
+    return bits
+
+
 def distinct_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """One row per ``(file, line_no)``, repeated deliveries dropped.
 
     Adds ``chunk`` and leaves the rows hash-partitioned by
     ``(file, chunk)``, the layout the numbering windows need, so the
-    deduplication and the windows share one shuffle.
+    deduplication and the windows share one shuffle. Rows without a file
+    or line number cannot be placed and are left out; the null checks are
+    explicit so that every branch reading these rows plans the same
+    shuffle and Spark computes it once.
     """
     chunked = (lines
-               .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint"))
+               .where(F.col("file").isNotNull() & F.col("line_no").isNotNull())
+               .withColumn("chunk", F.shiftright("line_no", _chunk_bits(chunk_lines)))
+               .where(F.col("chunk").isNotNull())
                .repartition("file", "chunk"))
     return chunked.dropDuplicates(["file", "chunk", "line_no"])
 
@@ -188,18 +202,18 @@ def clean_lines(lines: DataFrame, fold: bool = False,
                 max_lines: int | None = None) -> DataFrame:
     """Distinct, chunked, cleaned lines: ``file, chunk, line_no, text``.
 
-    Repeated deliveries count once; a null line reads as empty. With
-    ``max_lines``, each file keeps only its first ``max_lines`` distinct
-    lines by line number.
+    Repeated deliveries count once; a null line reads as empty. Cleaning
+    runs after the shuffle, spread over ``(file, chunk)`` partitions, which
+    are never larger than ``chunk_lines`` lines. With ``max_lines``, each
+    file keeps only its first ``max_lines`` distinct lines by line number.
     """
     src = lines.select("file", "line_no", "line")
     if max_lines is not None:
-        kept = number_lines(src, chunk_lines).where(F.col("line_index") < max_lines)
-        dl = distinct_lines(kept.select("file", "line_no", "line"), chunk_lines)
-    else:
-        dl = distinct_lines(src, chunk_lines)
-    return dl.select("file", "chunk", "line_no",
-                     clean_text(F.coalesce(F.col("line"), F.lit("")), fold=fold).alias("text"))
+        src = (number_lines(src, chunk_lines).where(F.col("line_index") < max_lines)
+               .select("file", "line_no", "line"))
+    return distinct_lines(src, chunk_lines).select(
+        "file", "chunk", "line_no",
+        clean_text(F.coalesce(F.col("line"), F.lit("")), fold=fold).alias("text"))
 
 
 def marker_counts(laid_out: DataFrame) -> DataFrame:
