@@ -39,7 +39,9 @@ from pyspark.sql import functions as F
 from quire.functions.text import MARKER, clean_text
 
 # Lines per numbering chunk. Bounds the rows any one window task sorts.
-DEFAULT_CHUNK_LINES = 1 << 14
+DEFAULT_CHUNK_LINES = 1 << 12
+# Chunks per run in the chunk table's own two-level numbering (2**bits).
+DEFAULT_SUPER_BITS = 10
 
 # Stands in for a line-spanning marker; cleaned text never holds it.
 _SPAN_CUT = "\u0001"
@@ -74,28 +76,89 @@ def distinct_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     return chunked.dropDuplicates(["file", "chunk", "line_no"])
 
 
-def number_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def running_total_before(per_chunk: DataFrame, order: str, value: str, out: str,
+                         super_bits: int = DEFAULT_SUPER_BITS) -> DataFrame:
+    """``file, <order>, <out>``: per file, the sum of ``value`` over rows
+    with a smaller ``order``. Two levels: windows within runs of
+    ``2**super_bits`` consecutive ``order`` values, plus one row per run."""
+    pc = per_chunk.withColumn("_super", F.shiftright(order, super_bits))
+    w = Window.partitionBy("file", "_super").orderBy(order)
+    local = pc.withColumn("_local", F.coalesce(
+        F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    runs = pc.groupBy("file", "_super").agg(F.sum(value).alias("_run"))
+    runs = runs.select("file", "_super", F.coalesce(F.sum("_run").over(
+        Window.partitionBy("file").orderBy("_super").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_runs_before"))
+    return (local.join(runs, ["file", "_super"])
+            .select("file", order, (F.col("_runs_before") + F.col("_local")).alias(out)))
+
+
+def number_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
+                 super_bits: int = DEFAULT_SUPER_BITS) -> DataFrame:
     """Distinct lines with ``line_index``, the 0-based rank of ``line_no``
     within its file.
 
-    A two-level count: row numbers inside each chunk plus the number of
-    lines in earlier chunks of the file.
+    Row numbers inside each chunk plus the number of lines in earlier
+    chunks of the file, itself counted in two levels.
     """
     dl = distinct_lines(lines.select("file", "line_no", "line"), chunk_lines)
     in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
     local = dl.withColumn("rn", F.row_number().over(in_chunk))
     per_chunk = dl.groupBy("file", "chunk").agg(F.count(F.lit(1)).alias("n"))
-    by_chunk = Window.partitionBy("file").orderBy("chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(
-        "file", "chunk",
-        F.coalesce(F.sum("n").over(by_chunk), F.lit(0)).alias("lines_before"))
+    offsets = running_total_before(per_chunk, "chunk", "n", "lines_before", super_bits)
     return (local.join(offsets, ["file", "chunk"])
             .select("file", "line_no", "line",
                     (F.col("lines_before") + F.col("rn") - 1).cast("bigint").alias("line_index")))
 
 
-def cut_layout(cleaned: DataFrame, marker: str = MARKER) -> DataFrame:
+def _chunk_context(per_chunk: DataFrame, super_bits: int = DEFAULT_SUPER_BITS) -> DataFrame:
+    """For each chunk: whether the previous chunk's last line ends in
+    ``copyright``, whether the next chunk's first line starts with a year,
+    whether it is the file's first chunk, and the cuts in earlier chunks.
+
+    The chunk table is numbered the same two-level way as the lines: a
+    window inside runs of ``2**super_bits`` consecutive chunks, plus a table
+    with one row per run, so no window sorts more than one run of chunks
+    or one file's runs, however large a file is.
+    """
+    pc = per_chunk.withColumn("super", F.shiftright("chunk", super_bits))
+    w = Window.partitionBy("file", "super").orderBy("chunk")
+    local = (pc
+             .withColumn("crn", F.row_number().over(w))
+             .withColumn("prev_last", F.lag("last_ends_cr").over(w))
+             .withColumn("next_first", F.lead("first_starts_year").over(w)))
+    local = local.withColumn(
+        "edge", (F.col("last_ends_cr") & F.coalesce("next_first", F.lit(False))).cast("int"))
+    local = local.withColumn("cuts_before", F.coalesce(
+        F.sum(F.col("inner_cuts") + F.col("edge")).over(
+            w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    per_super = local.groupBy("file", "super").agg(
+        F.min_by("first_starts_year", "chunk").alias("s_first"),
+        F.max_by("last_ends_cr", "chunk").alias("s_last"),
+        F.sum(F.col("inner_cuts") + F.col("edge")).alias("s_cuts"))
+    ws = Window.partitionBy("file").orderBy("super")
+    supers = (per_super
+              .withColumn("prev_s_last", F.lag("s_last").over(ws))
+              .withColumn("next_s_first", F.lead("s_first").over(ws))
+              .withColumn("is_first_super", F.lag("super").over(ws).isNull()))
+    supers = supers.withColumn(
+        "s_edge", (F.col("s_last") & F.coalesce("next_s_first", F.lit(False))).cast("int"))
+    supers = supers.select(
+        "file", "super", "prev_s_last", "next_s_first", "is_first_super",
+        F.coalesce(F.sum(F.col("s_cuts") + F.col("s_edge")).over(
+            ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("s_cuts_before"))
+    first_in_run = F.col("crn") == 1
+    return (local.join(supers, ["file", "super"])
+            .select("file", "chunk",
+                    F.when(first_in_run, F.col("prev_s_last")).otherwise(F.col("prev_last"))
+                    .alias("prev_last_ends_cr"),
+                    F.coalesce("next_first", "next_s_first").alias("next_first_starts_year"),
+                    (first_in_run & F.col("is_first_super")).alias("is_first_chunk"),
+                    (F.col("s_cuts_before") + F.col("cuts_before")).alias("chunk_cuts_before")))
+
+
+def cut_layout(cleaned: DataFrame, marker: str = MARKER,
+               super_bits: int = DEFAULT_SUPER_BITS) -> DataFrame:
     """Steps 2 and 3: per line, the book number of its first piece and
     whether its edges belong to a line-spanning marker."""
     in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
@@ -122,20 +185,7 @@ def cut_layout(cleaned: DataFrame, marker: str = MARKER) -> DataFrame:
         F.min_by("starts_year", "line_no").alias("first_starts_year"),
         F.max_by("ends_cr", "line_no").alias("last_ends_cr"),
         F.sum("line_cuts").alias("inner_cuts"))
-    by_chunk = Window.partitionBy("file").orderBy("chunk")
-    chunks = (per_chunk
-              .withColumn("prev_last_ends_cr", F.lag("last_ends_cr").over(by_chunk))
-              .withColumn("next_first_starts_year", F.lead("first_starts_year").over(by_chunk))
-              .withColumn("is_first_chunk", F.lag("chunk").over(by_chunk).isNull()))
-    chunks = chunks.withColumn(
-        "edge_cut",
-        (F.col("last_ends_cr") & F.coalesce("next_first_starts_year", F.lit(False))).cast("int"))
-    chunks = chunks.select(
-        "file", "chunk", "prev_last_ends_cr", "next_first_starts_year", "is_first_chunk",
-        F.coalesce(
-            F.sum(F.col("inner_cuts") + F.col("edge_cut")).over(
-                by_chunk.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("chunk_cuts_before"))
+    chunks = _chunk_context(per_chunk, super_bits)
 
     is_first_in_chunk = F.col("rn") == 1
     return (local.join(chunks, ["file", "chunk"])
@@ -168,11 +218,12 @@ def _cut_text(prev_ends_cr: Column, next_starts_year: Column) -> Column:
                   F.regexp_replace(head, _ENDS_WITH_COPYRIGHT, _SPAN_CUT)).otherwise(head)
 
 
-def split_lines_into_books(cleaned: DataFrame, marker: str = MARKER) -> DataFrame:
+def split_lines_into_books(cleaned: DataFrame, marker: str = MARKER,
+                           super_bits: int = DEFAULT_SUPER_BITS) -> DataFrame:
     """Books from cleaned, distinct, chunked lines (``file, chunk, line_no,
     text`` laid out by ``distinct_lines``). Returns ``file, book_no, book``
     with empty and space-only books dropped; other books stay untrimmed."""
-    return books_from_layout(cut_layout(cleaned, marker), marker)
+    return books_from_layout(cut_layout(cleaned, marker, super_bits), marker)
 
 
 def books_from_layout(laid_out: DataFrame, marker: str = MARKER) -> DataFrame:
@@ -223,7 +274,8 @@ def marker_counts(laid_out: DataFrame) -> DataFrame:
 
 def books_from_lines(lines: DataFrame, fold: bool = False, marker: str = MARKER,
                      chunk_lines: int = DEFAULT_CHUNK_LINES,
-                     max_lines: int | None = None) -> DataFrame:
+                     max_lines: int | None = None,
+                     super_bits: int = DEFAULT_SUPER_BITS) -> DataFrame:
     """The whole ingest: landed lines (``file, line_no, line``) to books.
 
     Repeated deliveries count once; a null line reads as empty. With
@@ -231,4 +283,4 @@ def books_from_lines(lines: DataFrame, fold: bool = False, marker: str = MARKER,
     lines by line number.
     """
     cleaned = clean_lines(lines, fold, chunk_lines, max_lines)
-    return split_lines_into_books(cleaned, marker)
+    return split_lines_into_books(cleaned, marker, super_bits)

@@ -15,7 +15,7 @@ from quire.functions.text import clean_text
 from quire.operators import genres as g
 from quire.operators import stats
 from quire.operators.registry import file_corpus
-from quire.plans.ingest import BOOKS_CTE_SQL, load_books
+from quire.plans.ingest import BOOKS_CTE_SQL, load_books, stable_books
 from quire.sources.tables import read_documents, read_dump_files, read_genre_keywords
 from quire.sources.warehouse import write_table
 
@@ -63,7 +63,7 @@ def genre_keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``genre, rank, word, count``: top twenty words per genre."""
-    books = load_books(spark, tables_dir)
+    books = stable_books(spark, tables_dir)
     labelled = g.label_genres(books, load_lexicon(spark, tables_dir))
     return g.genre_top_words(books, labelled, 20)
 

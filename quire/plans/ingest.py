@@ -14,6 +14,7 @@ from quire.operators.segment import (
     books_from_layout, clean_lines, cut_layout, distinct_lines, marker_counts, number_lines,
 )
 from quire.sources.tables import read_dump_files, read_dump_lines
+from quire.session import checkpoint_root
 from quire.sources.warehouse import write_table
 
 # Lines per file the original job reads when capped.
@@ -31,6 +32,16 @@ def load_books(spark: SparkSession, tables_dir: str, fold: bool = False,
     return books_from_layout(layout)
 
 
+def stable_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books computed once and checkpointed to the session's checkpoint
+    folder, for jobs that read them in several branches: each branch then
+    starts from the saved books instead of cutting them again, and the
+    lineage behind them is cut, so losing an executor later costs a re-read,
+    not a re-ingest."""
+    checkpoint_root(spark)
+    return load_books(spark, tables_dir).checkpoint(eager=True)
+
+
 def read_dump_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed line once, with its 0-based position in its file:
     ``file, line_no, line, line_index``."""

@@ -14,25 +14,25 @@ from quire.operators import genres as g
 from quire.operators import series as s
 from quire.operators import stats
 from quire.plans.genres import load_lexicon
-from quire.plans.ingest import BOOKS_CTE_SQL, BOOKS_TABLE, load_books
+from quire.plans.ingest import BOOKS_CTE_SQL, BOOKS_TABLE, load_books, stable_books
 from quire.plans.topics import fitted_model
 from quire.sources.warehouse import write_table
 
 
 def word_count_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart table: ``book_index, word_count`` per distinct book text."""
-    return write_table(s.word_count_series(load_books(spark, tables_dir)), "word_count_series")
+    return write_table(s.word_count_series(stable_books(spark, tables_dir)), "word_count_series")
 
 
 def sentence_count_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart table: ``book_index, sentence_count`` per distinct book text."""
-    return write_table(s.sentence_count_series(load_books(spark, tables_dir)),
+    return write_table(s.sentence_count_series(stable_books(spark, tables_dir)),
                        "sentence_count_series")
 
 
 def word_sentence_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart table: both counts per distinct book text on one axis."""
-    return write_table(s.word_sentence_series(load_books(spark, tables_dir)),
+    return write_table(s.word_sentence_series(stable_books(spark, tables_dir)),
                        "word_sentence_series")
 
 

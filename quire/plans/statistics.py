@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import s1_count, w1_count
 from quire.operators import stats
 from quire.operators.registry import file_corpus
-from quire.plans.ingest import BOOKS_CTE_SQL, load_books
+from quire.plans.ingest import BOOKS_CTE_SQL, load_books, stable_books
 from quire.sources.tables import read_dump_files
 from quire.sources.warehouse import write_table
 
@@ -74,7 +74,7 @@ def sentence_length_distribution(spark: SparkSession, tables_dir: str) -> DataFr
 
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six headline figures of the corpus in one row."""
-    return stats.corpus_summary(load_books(spark, tables_dir))
+    return stats.corpus_summary(stable_books(spark, tables_dir))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,13 +83,13 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _books_with_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    books = load_books(spark, tables_dir)
+    books = stable_books(spark, tables_dir)
     return books.join(file_corpus(read_dump_files(spark, tables_dir)), "file", "left")
 
 
 def file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file with books: corpus, books, words, sentences, distinct words."""
-    books = load_books(spark, tables_dir)
+    books = stable_books(spark, tables_dir)
     counts = books.groupBy("file").agg(
         F.count(F.lit(1)).alias("books"),
         F.sum(w1_count("book")).cast("bigint").alias("words"),
@@ -125,7 +125,7 @@ def book_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct words and keyword genre; written as the profile table."""
     from quire.functions.lexicon import genre_expr
     from quire.plans.genres import load_lexicon
-    books = load_books(spark, tables_dir)
+    books = stable_books(spark, tables_dir)
     lexicon = load_lexicon(spark, tables_dir)
     per_book = books.select(
         *KEY, F.length("book").cast("bigint").alias("chars"),

@@ -14,22 +14,17 @@ from quire.operators import topics as t
 from quire.operators.genres import label_genres
 from quire.operators.series import topic_series as series_of_topics
 from quire.plans.genres import load_lexicon
-from quire.plans.ingest import BOOKS_CTE_SQL, load_books
+from quire.plans.ingest import BOOKS_CTE_SQL, load_books, stable_books
 from quire.session import checkpoint_root, table_location
 from quire.sources.warehouse import write_table
 
 KEY = ["file", "book_no"]
 
 
-def _stable_books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checkpoint_root(spark)
-    return load_books(spark, tables_dir).checkpoint(eager=True)
-
-
 def fitted_model(spark: SparkSession, tables_dir: str,
                  books: DataFrame | None = None, **lda_params) -> t.TopicModel:
     """The corpus's topic model, fitted once on all books."""
-    return t.TopicModel(books if books is not None else _stable_books(spark, tables_dir),
+    return t.TopicModel(books if books is not None else stable_books(spark, tables_dir),
                         **lda_params)
 
 
@@ -45,7 +40,7 @@ def topic_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file, book_no, term_id, count``: vocabulary term counts per book."""
-    tokens = t.tokenize(_stable_books(spark, tables_dir))
+    tokens = t.tokenize(stable_books(spark, tables_dir))
     vocab = t.build_vocabulary(tokens).checkpoint(eager=True)
     return t.term_counts(tokens, vocab)
 
@@ -77,14 +72,14 @@ def book_dominant_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart table: ``book_index, topic_id, weight`` for every book."""
-    books = _stable_books(spark, tables_dir)
+    books = stable_books(spark, tables_dir)
     tm = fitted_model(spark, tables_dir, books=books)
     return write_table(series_of_topics(books, tm.mixtures()), "topic_series")
 
 
 def genre_topic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``genre, topic_id, books, mean_weight``: mean topic mixture per genre."""
-    books = _stable_books(spark, tables_dir)
+    books = stable_books(spark, tables_dir)
     tm = fitted_model(spark, tables_dir, books=books)
     labelled = label_genres(books, load_lexicon(spark, tables_dir))
     return genre_profile(labelled, tm.mixtures())

@@ -93,9 +93,10 @@ def lines_df(spark, files):
     return spark.createDataFrame(rows, "file string, line_no bigint, line string")
 
 
-@pytest.mark.parametrize("chunk_lines", [1, 2, 4, 1 << 14])
-def test_small_file_books(spark, chunk_lines):
-    books = segment.books_from_lines(lines_df(spark, {"f": SMALL_FILE}), chunk_lines=chunk_lines)
+@pytest.mark.parametrize("chunk_lines, super_bits", [(1, 1), (1, 10), (2, 1), (4, 0), (1 << 12, 10)])
+def test_small_file_books(spark, chunk_lines, super_bits):
+    books = segment.books_from_lines(lines_df(spark, {"f": SMALL_FILE}), chunk_lines=chunk_lines,
+                                     super_bits=super_bits)
     got = sorted((r["book_no"], r["book"]) for r in books.collect())
     assert got == SMALL_BOOKS
 
@@ -136,3 +137,12 @@ def test_empty_input_gives_no_books(spark):
     df = spark.createDataFrame([], "file string, line_no bigint, line string")
     assert segment.books_from_lines(df).count() == 0
     assert stats.corpus_summary(segment.books_from_lines(df)).first()["books"] == 0
+
+
+def test_line_numbering_with_small_chunks(spark):
+    rows = [("f", n, str(n)) for n in (3, 9, 10, 11, 40, 41, 100)] + [("g", 5, "x"), ("f", 9, "9")]
+    df = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    got = sorted((r["file"], r["line_no"], r["line_index"])
+                 for r in segment.number_lines(df, chunk_lines=2, super_bits=1).collect())
+    assert got == [("f", 3, 0), ("f", 9, 1), ("f", 10, 2), ("f", 11, 3), ("f", 40, 4),
+                   ("f", 41, 5), ("f", 100, 6), ("g", 5, 0)]
