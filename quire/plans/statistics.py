@@ -140,6 +140,18 @@ def book_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(profile, "book_profile", sort_within=KEY)
 
 
+def book_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``length_bucket, books, words``: books grouped by W1 word count into
+    powers of two (bucket ``b`` holds counts from ``2**b`` to
+    ``2**(b+1) - 1``; books without words fall in bucket -1), to see how the
+    corpus splits between pamphlets and omnibus volumes."""
+    counts = load_books(spark, tables_dir).select(w1_count("book").alias("wc"))
+    bucket = F.when(F.col("wc") == 0, F.lit(-1)).otherwise(
+        F.floor(F.log2(F.col("wc"))).cast("int"))
+    return (counts.groupBy(bucket.alias("length_bucket"))
+            .agg(F.count(F.lit(1)).alias("books"), F.sum("wc").cast("bigint").alias("words")))
+
+
 def duplicate_book_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts held by two or more books, with their first copy."""
     from quire.operators.series import duplicate_texts

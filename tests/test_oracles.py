@@ -8,6 +8,8 @@ from quire.plans import genres, ingest, reports, statistics, topics
 CASES = {
     "ingest_books": (ingest.ingest_books, ingest.INGEST_BOOKS_SQL),
     "ingest_books_folded": (ingest.ingest_books_folded, ingest.INGEST_BOOKS_FOLDED_SQL),
+    "ingest_books_capped": (ingest.ingest_books_capped, ingest.INGEST_BOOKS_CAPPED_SQL),
+    "sentence_count_series": (reports.sentence_count_series, reports.SENTENCE_COUNT_SERIES_SQL),
     "read_dump_lines": (ingest.read_dump_lines_job, ingest.DISTINCT_LINES_SQL),
     "current_file_registry": (ingest.current_file_registry, ingest.FILE_REGISTRY_SQL),
     "ingest_quality_report": (ingest.ingest_quality_report, ingest.INGEST_QUALITY_SQL),
