@@ -37,18 +37,22 @@ def keyword_hits(books: DataFrame, lexicon: Lexicon, col: str = "book") -> DataF
     lexicon labels with the entry's genre. All counts come from one pass of
     conditional sums over the books, then are unstacked into rows.
     """
-    text = F.lower(F.col(col))
-    labelled = books.select(text.alias("t"), genre_expr(F.col(col), lexicon).alias("genre"))
     entries = [(g, k) for g, kws in lexicon for k in kws]
+    if not entries:
+        return books.sparkSession.createDataFrame(
+            [], "genre string, keyword string, books bigint, won bigint")
+    text = F.lower(F.col(col))
+    keywords = sorted({k for _, k in entries})
+    # Each distinct keyword is searched once per book.
+    flags = books.select(genre_expr(F.col(col), lexicon).alias("genre"),
+                         *[text.contains(k).alias(f"k{j}") for j, k in enumerate(keywords)])
+    slot = {k: j for j, k in enumerate(keywords)}
     aggs = []
     for i, (g, k) in enumerate(entries):
-        hit = F.col("t").contains(k)
+        hit = F.col(f"k{slot[k]}")
         aggs.append(F.count_if(hit).alias(f"b{i}"))
         aggs.append(F.count_if(hit & (F.col("genre") == g)).alias(f"w{i}"))
-    if not entries:
-        return books.sparkSession.createDataFrame(
-            [], "genre string, keyword string, books bigint, won bigint")
-    sums = labelled.agg(*aggs)
+    sums = flags.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(g).alias("genre"), F.lit(k).alias("keyword"),
                               F.col(f"b{i}").cast("bigint").alias("books"),
                               F.col(f"w{i}").cast("bigint").alias("won"))
