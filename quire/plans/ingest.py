@@ -180,3 +180,11 @@ SELECT raw.file, raw.rows::BIGINT AS rows, dl.distinct_lines::BIGINT AS distinct
        raw.file IN (SELECT path FROM dump_files) AS registered
 FROM raw JOIN dl USING (file) LEFT JOIN mk USING (file) LEFT JOIN bk USING (file)
 """
+
+
+def ingest_text_dumps(spark: SparkSession, paths: str | list[str], fold: bool = False,
+                      max_lines: int | None = None) -> DataFrame:
+    """Books straight from plain-text dump files: ``file, book_no, book``."""
+    from quire.operators.segment import books_from_lines
+    from quire.sources.text_files import read_text_dumps
+    return books_from_lines(read_text_dumps(spark, paths), fold=fold, max_lines=max_lines)

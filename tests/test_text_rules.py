@@ -146,3 +146,24 @@ def test_line_numbering_with_small_chunks(spark):
                  for r in segment.number_lines(df, chunk_lines=2, super_bits=1).collect())
     assert got == [("f", 3, 0), ("f", 9, 1), ("f", 10, 2), ("f", 11, 3), ("f", 40, 4),
                    ("f", 41, 5), ("f", 100, 6), ("g", 5, 0)]
+
+
+def test_text_files_round_trip(spark):
+    import os
+    import tempfile
+    from quire.plans.ingest import ingest_text_dumps
+    from quire.sources.text_files import read_text_dumps
+    folder = tempfile.mkdtemp(prefix="quire-text-")
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(SMALL_FILE) + "\n")
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\r\n".join(["x ISBN y", "z"] * 3000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_text_dumps(spark, folder)
+        b = sorted((r["line_no"], r["line"]) for r in lines.collect() if r["file"].endswith("b.txt"))
+        assert b == [(i, "x ISBN y" if i % 2 == 0 else "z") for i in range(6000)]
+        books = ingest_text_dumps(spark, os.path.join(folder, "a.txt"))
+        assert sorted((r["book_no"], r["book"]) for r in books.collect()) == SMALL_BOOKS
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
