@@ -97,7 +97,7 @@ def training_layout(feats: DataFrame, key: list[str] = KEY,
 
 def fit_topics(train: DataFrame, k: int = TOPICS, max_iter: int = MAX_ITER, seed: int = SEED,
                **lda_params) -> LocalLDAModel:
-    """Online variational LDA with the original job's settings: 5%
+    """Online variational LDA with the corpus report's settings: 5%
     mini-batches, learning offset 1024, decay 0.51, symmetric priors."""
     params = dict(k=k, maxIter=max_iter, seed=seed, optimizer="online",
                   subsamplingRate=0.05, learningOffset=1024.0, learningDecay=0.51,

@@ -17,7 +17,7 @@ from quire.sources.tables import read_dump_files, read_dump_lines
 from quire.session import checkpoint_root
 from quire.sources.warehouse import write_table
 
-# Lines per file the original job reads when capped.
+# Lines per file kept by the capped ingest.
 CAPPED_LINES = 80_000
 
 BOOKS_TABLE = "books"

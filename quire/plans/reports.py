@@ -1,8 +1,8 @@
 """Chart tables and the whole corpus report.
 
-The original job drew six charts and printed six figures; here each chart
-is the table behind it, written under its own name, ready for any
-plotting tool.
+Each chart of the corpus report is the table behind it, written under its
+own name, ready for any plotting tool; the six headline figures are a
+one-row table.
 """
 
 from __future__ import annotations
