@@ -11,11 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.llm.context_mixing import score_texts
+from quire.llm.knn_join import top_inner_products
 from quire.llm.language_id import fit_language_filters, language_of
 from quire.llm.mixing import NO_VALUE, mix_sources
 from quire.llm.packing import pack_documents
 from quire.llm.simhash import near_duplicates
 from quire.llm.toxicity import TOXIC_AT, fit_toxicity, toxicity_of
+from quire.llm.url_filter import Rule, judge_urls
 from quire.sources.tables import read_documents, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -29,6 +32,14 @@ MIX_WEIGHTS = (
     {},
 )
 
+URL_RULES = (
+    Rule(True, "org", "/"),
+    Rule(False, "example.org", "/es/"),
+    Rule(False, "example.org", "/en/1"),
+    Rule(True, "com", "/fr/"),
+    Rule(False, "com", "/de/"),
+)
+
 
 def in_fold(id_col: str, folds: int, fold: int) -> Column:
     """Whether a row belongs to one of ``folds`` parts, by CRC-32 of its id as text."""
@@ -84,3 +95,22 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = pack_documents(read_documents(spark, tables_dir), tokenizer_definition())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of them is held out from learning."""
+    held_out = in_fold("doc_id", 7, 2)
+    scored = score_texts(read_documents(spark, tables_dir), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, among all embeddings."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return top_inner_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by the rules or by what they teach."""
+    return judge_urls(spark.read.parquet(table_path(tables_dir, "pages")), URL_RULES)
