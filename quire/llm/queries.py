@@ -7,11 +7,13 @@ per document, page or query, or per piece of one.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.context_mixing import score_texts
+from quire.llm.fingerprints import fingerprint_edits
 from quire.llm.knn_join import top_inner_products
 from quire.llm.language_id import fit_language_filters, language_of
 from quire.llm.mixing import NO_VALUE, mix_sources
@@ -19,6 +21,8 @@ from quire.llm.packing import pack_documents
 from quire.llm.simhash import near_duplicates
 from quire.llm.toxicity import TOXIC_AT, fit_toxicity, toxicity_of
 from quire.llm.url_filter import Rule, judge_urls
+from quire.llm.warc import payload_digest, read_archives, write_archives
+from quire.session import checkpoint_root
 from quire.sources.tables import read_documents, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -114,3 +118,32 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by the rules or by what they teach."""
     return judge_urls(spark.read.parquet(table_path(tables_dir, "pages")), URL_RULES)
+
+
+def edited_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are."""
+    edits = fingerprint_edits(read_documents(spark, tables_dir))
+    return edits.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+                        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+                        "kept_chars")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records that these hold.
+
+    The archives go to a new folder under the shared checkpoint folder. Size and
+    digest are taken from the payload as read back; a revisit has those of the
+    record it refers to.
+    """
+    path = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
+    write_archives(spark.read.parquet(table_path(tables_dir, "pages")), path)
+    records = read_archives(spark, path).select(
+        "id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("size"),
+        payload_digest(F.col("payload")).alias("digest")).checkpoint()
+    originals = records.where("record_type = 'response' and id is not null").groupBy("id").agg(
+        F.min("size").alias("first_size"), F.min("digest").alias("first_digest"))
+    return (records.join(originals.withColumnRenamed("id", "refers_to"), "refers_to", "left")
+            .select(F.col("id").alias("page_id"),
+                    F.coalesce("size", "first_size").alias("payload_bytes"),
+                    F.coalesce("digest", "first_digest").alias("payload_digest"),
+                    "record_type", "refers_to"))
