@@ -3,11 +3,8 @@
 A lexicon is an ordered list of ``(genre, keywords)``; the first genre
 with a matching keyword wins. It becomes a single ``CASE WHEN`` over
 ``contains`` tests, evaluated per book inside the JVM, so labelling a
-book is a projection: no join and no shuffle.
-
-The lexicon table is small and fixed; it is read to the driver once, and
-its size is checked first so an unexpectedly large table fails loudly
-instead of producing an enormous expression.
+book is a projection: no join and no shuffle. The lexicon is a hand-kept
+table that does not grow with the corpus; it is read to the driver once.
 """
 
 from __future__ import annotations
@@ -19,9 +16,6 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
-# Largest lexicon compiled into an expression.
-MAX_LEXICON_ROWS = 5000
-
 Lexicon = list[tuple[str, list[str]]]
 
 # Characters that make a keyword match part of a longer word.
@@ -36,10 +30,7 @@ def lexicon_from_table(keywords: DataFrame) -> Lexicon:
     """
     rows = (keywords.select("genre", "priority", "keyword")
             .where(F.col("genre").isNotNull() & F.col("keyword").isNotNull())
-            .dropDuplicates(["genre", "keyword"])
-            .limit(MAX_LEXICON_ROWS + 1).collect())
-    if len(rows) > MAX_LEXICON_ROWS:
-        raise ValueError(f"lexicon holds more than {MAX_LEXICON_ROWS} keywords")
+            .dropDuplicates(["genre", "keyword"]).collect())
     order: dict[str, tuple] = {}
     kws: dict[str, list[str]] = {}
     for r in rows:
@@ -54,11 +45,12 @@ def _whole_word_pattern(keywords: list[str]) -> str:
     return f"(?<![{_WORD_CHAR}])(?:{alternatives})(?![{_WORD_CHAR}])"
 
 
-def keyword_test(text: Column, keyword: str, whole_word: bool = False) -> Column:
-    """True where ``keyword`` occurs in ``text`` (as a whole word if asked)."""
-    if whole_word:
-        return text.rlike(_whole_word_pattern([keyword]))
-    return text.contains(keyword)
+def _any_of(tests: list[Column]) -> Column:
+    """True where one of ``tests`` is; halved again and again, so never nested deeply."""
+    if len(tests) == 1:
+        return tests[0]
+    middle = len(tests) // 2
+    return _any_of(tests[:middle]) | _any_of(tests[middle:])
 
 
 def genre_expr(text: Column, lexicon: Lexicon, whole_word: bool = False,
@@ -78,9 +70,6 @@ def genre_expr(text: Column, lexicon: Lexicon, whole_word: bool = False,
         if whole_word:
             test = t.rlike(_whole_word_pattern(keywords))
         else:
-            test = None
-            for k in keywords:
-                c = t.contains(k)
-                test = c if test is None else (test | c)
+            test = _any_of([t.contains(k) for k in keywords])
         expr = expr.when(test, F.lit(genre))
     return expr.otherwise(F.lit(UNKNOWN))

@@ -101,7 +101,7 @@ def s2_pieces(c: Column | str) -> Column:
     piece; non-empty text made only of end marks has no piece.
     """
     text = _col(c)
-    body = F.regexp_replace(text, r"[.!?]+\z", "")
+    body = F.rtrim(text, F.lit(".!?"))
     pieces = F.split(body, r"[.!?]", -1)
     trimmed = F.transform(pieces, lambda p: F.trim(p, F.lit(_CONTROL_AND_SPACE)))
     return (F.when(text.isNull(), F.lit(None))
@@ -119,7 +119,7 @@ def w4_tokens(c: Column | str) -> Column:
     """W4 tokens: lower-cased text cut at each single white-space character,
     leading and inner empty tokens kept, trailing empty tokens dropped."""
     text = F.lower(_col(c))
-    body = F.regexp_replace(text, r"\s+\z", "")
+    body = F.rtrim(text, F.lit("\t\n\x0b\f\r "))
     return (F.when(text.isNull(), F.lit(None))
             .when(text == "", F.array(F.lit("")))
             .when(body == "", F.array().cast("array<string>"))

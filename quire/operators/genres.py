@@ -34,30 +34,48 @@ def keyword_hits(books: DataFrame, lexicon: Lexicon, col: str = "book") -> DataF
     """``genre, keyword, books, won`` for every lexicon entry.
 
     ``books`` counts books containing the keyword, ``won`` those of them the
-    lexicon labels with the entry's genre. All counts come from one pass of
-    conditional sums over the books, then are unstacked into rows.
+    lexicon labels with the entry's genre. Each distinct keyword is searched once
+    per book; the hits are counted by keyword and label before they meet the
+    lexicon's rows.
     """
-    entries = [(g, k) for g, kws in lexicon for k in kws]
-    if not entries:
-        return books.sparkSession.createDataFrame(
-            [], "genre string, keyword string, books bigint, won bigint")
-    text = F.lower(F.col(col))
-    keywords = sorted({k for _, k in entries})
-    # Each distinct keyword is searched once per book.
-    flags = books.select(genre_expr(F.col(col), lexicon).alias("genre"),
-                         *[text.contains(k).alias(f"k{j}") for j, k in enumerate(keywords)])
-    slot = {k: j for j, k in enumerate(keywords)}
-    aggs = []
-    for i, (g, k) in enumerate(entries):
-        hit = F.col(f"k{slot[k]}")
-        aggs.append(F.count_if(hit).alias(f"b{i}"))
-        aggs.append(F.count_if(hit & (F.col("genre") == g)).alias(f"w{i}"))
-    sums = flags.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(g).alias("genre"), F.lit(k).alias("keyword"),
-                              F.col(f"b{i}").cast("bigint").alias("books"),
-                              F.col(f"w{i}").cast("bigint").alias("won"))
-                     for i, (g, k) in enumerate(entries)])
-    return sums.select(F.inline(rows))
+    entries = books.sparkSession.createDataFrame(
+        [(g, k) for g, kws in lexicon for k in kws], "genre string, keyword string")
+    keywords = sorted({k for _, kws in lexicon for k in kws})
+    found = F.filter(F.array(*[F.lit(k) for k in keywords]).cast("array<string>"),
+                     lambda k: F.contains(F.col("text"), k))
+    hits = (books.select(F.lower(F.col(col)).alias("text"),
+                         genre_expr(F.col(col), lexicon).alias("label"))
+            .select("label", F.explode(found).alias("keyword"))
+            .groupBy("keyword", "label").agg(F.count(F.lit(1)).alias("n")))
+    won = F.when(F.col("label") == F.col("genre"), F.col("n"))
+    return (entries.join(hits, "keyword", "left").groupBy("genre", "keyword")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("books"),
+                 F.coalesce(F.sum(won), F.lit(0)).cast("bigint").alias("won")))
+
+
+def label_agreement(books: DataFrame, lexicon: Lexicon, col: str = "book") -> DataFrame:
+    """``genre, alike, substring_only, whole_word_only``: books that both ways of
+    matching keywords give the genre, and those that only one of them does.
+
+    A book with two different labels counts for both genres.
+    """
+    text = F.col(col)
+    labels = books.select(genre_expr(text, lexicon).alias("part"),
+                          genre_expr(text, lexicon, whole_word=True).alias("whole"))
+    pairs = labels.groupBy("part", "whole").agg(F.count(F.lit(1)).alias("n"))
+    sides = pairs.select("n", F.explode(F.when(
+        F.col("part") == F.col("whole"), F.array(F.struct(F.col("part").alias("genre"),
+                                                          F.lit("alike").alias("kind"))))
+        .otherwise(F.array(F.struct(F.col("part").alias("genre"), F.lit("part").alias("kind")),
+                           F.struct(F.col("whole").alias("genre"), F.lit("whole").alias("kind")))))
+        .alias("side")).select("n", "side.*")
+
+    def total(kind: str, name: str):
+        return F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)).cast(
+            "bigint").alias(name)
+
+    return sides.groupBy("genre").agg(total("alike", "alike"), total("part", "substring_only"),
+                                      total("whole", "whole_word_only"))
 
 
 def top_words_per_group(group_words: DataFrame, group: str, n: int = 20,
@@ -84,7 +102,7 @@ def top_words_per_group(group_words: DataFrame, group: str, n: int = 20,
             .select(group, "rank", "word", "count"))
 
 
-def genre_top_words(books: DataFrame, labelled: DataFrame, n: int = 20) -> DataFrame:
+def genre_top_words(books: DataFrame, lexicon: Lexicon, n: int = 20) -> DataFrame:
     """``genre, rank, word, count``: the top ``n`` W2 words of each genre."""
-    genre_words = (words(books, KEY).join(labelled, KEY).select("genre", "word"))
-    return top_words_per_group(genre_words, "genre", n)
+    labelled = books.select(genre_expr(F.col("book"), lexicon).alias("genre"), "book")
+    return top_words_per_group(words(labelled, ["genre"]), "genre", n)

@@ -6,9 +6,9 @@ tie-break, so it does not depend on partitioning the way
 parameter) and the fitted model (k x vocabulary) ever reach the driver.
 
 LDA results depend on the data layout even with a fixed seed, so the
-training input is laid out deterministically (hash-partitioned by book key
-into a fixed number of partitions, sorted within them) and checkpointed
-before fitting.
+training input is laid out deterministically (hash-partitioned by book key,
+sorted within partitions) and checkpointed before fitting. The number of
+partitions follows the number of books alone, so refits agree on any cluster.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ MIN_DF = 2
 TOPICS = 15
 MAX_ITER = 10
 SEED = 42
-# Partitions of the training input; fixed so that refits are reproducible.
-TRAIN_PARTITIONS = 16
+# The training input has one partition for so many books, and at least so many.
+BOOKS_PER_PARTITION = 1000
+LEAST_PARTITIONS = 16
 
 
 def tokenize(books: DataFrame, key: list[str] = KEY, col: str = "book") -> DataFrame:
@@ -83,9 +84,13 @@ def features(tokens: DataFrame, terms: list[str], key: list[str] = KEY) -> DataF
     return cv.transform(tokens).select(*key, "features")
 
 
-def training_layout(feats: DataFrame, key: list[str] = KEY,
-                    partitions: int = TRAIN_PARTITIONS) -> DataFrame:
-    """A fixed, checkpointed layout of the training vectors.
+def training_partitions(books: int) -> int:
+    """Partitions of the training input for a corpus of ``books`` books."""
+    return max(LEAST_PARTITIONS, -(-books // BOOKS_PER_PARTITION))
+
+
+def training_layout(feats: DataFrame, partitions: int, key: list[str] = KEY) -> DataFrame:
+    """A reproducible, checkpointed layout of the training vectors.
 
     The checkpoint goes to the session's checkpoint folder, which also cuts
     the lineage the ten training passes would otherwise recompute.
@@ -150,7 +155,11 @@ def dominant_topic(mixtures: DataFrame, key: list[str] = KEY) -> DataFrame:
 
 class TopicModel:
     """Vocabulary, training input and fitted model of one corpus, built once
-    and shared by every topic report."""
+    and shared by every topic report.
+
+    If no token is shared by ``min_df`` books there is nothing to fit: ``model``
+    is None, no topic has terms and every book's weights are 0.
+    """
 
     def __init__(self, books: DataFrame, k: int = TOPICS, vocab_size: int = VOCAB_SIZE,
                  min_df: int = MIN_DF, max_iter: int = MAX_ITER, seed: int = SEED,
@@ -159,14 +168,22 @@ class TopicModel:
         checkpoint_root(books.sparkSession)
         self.vocabulary = build_vocabulary(self.tokens, vocab_size, min_df).checkpoint(eager=True)
         self.terms = vocabulary_terms(self.vocabulary, vocab_size)
-        if not self.terms:
-            raise ValueError("empty topic vocabulary: need at least two books sharing a token")
-        self.train = training_layout(features(self.tokens, self.terms))
-        self.model = fit_topics(self.train, k, max_iter, seed, **lda_params)
         self.k = k
+        self.model = None
+        if self.terms:
+            self.train = training_layout(features(self.tokens, self.terms),
+                                         training_partitions(books.count()))
+            self.model = fit_topics(self.train, k, max_iter, seed, **lda_params)
 
     def term_weights(self) -> DataFrame:
+        if self.model is None:
+            return self.vocabulary.select(F.lit(0).alias("topic_id"), "term_id", "term",
+                                          F.lit(0.0).alias("weight")).limit(0)
         return topic_terms(self.model, self.vocabulary)
 
     def mixtures(self) -> DataFrame:
+        if self.model is None:
+            return self.tokens.select(
+                *KEY, F.explode(F.sequence(F.lit(0), F.lit(self.k - 1))).alias("topic_id"),
+                F.lit(0.0).alias("weight"))
         return topic_mixtures(self.model, self.train)

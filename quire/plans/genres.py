@@ -63,9 +63,12 @@ def genre_keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``genre, rank, word, count``: top twenty words per genre."""
-    books = stable_books(spark, tables_dir)
-    labelled = g.label_genres(books, load_lexicon(spark, tables_dir))
-    return g.genre_top_words(books, labelled, 20)
+    return g.genre_top_words(load_books(spark, tables_dir), load_lexicon(spark, tables_dir), 20)
+
+
+def genre_whole_word_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre, books that substring and whole-word matching label alike or not."""
+    return g.label_agreement(load_books(spark, tables_dir), load_lexicon(spark, tables_dir))
 
 
 def document_books(spark: SparkSession, tables_dir: str) -> DataFrame:

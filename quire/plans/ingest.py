@@ -20,7 +20,7 @@ from quire.sources.warehouse import write_table
 # Lines per file kept by the capped ingest.
 CAPPED_LINES = 80_000
 
-BOOKS_TABLE = "books"
+BOOKS_TABLE = "ingest_books"
 
 
 def load_books(spark: SparkSession, tables_dir: str, fold: bool = False,

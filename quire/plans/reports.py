@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.lexicon import Lexicon
 from quire.operators import genres as g
 from quire.operators import series as s
 from quire.operators import stats
+from quire.operators.topics import TopicModel
 from quire.plans.genres import load_lexicon
-from quire.plans.ingest import BOOKS_CTE_SQL, BOOKS_TABLE, load_books, stable_books
-from quire.plans.topics import fitted_model
+from quire.plans.ingest import (BOOKS_CTE_SQL, BOOKS_TABLE, ingest_text_dumps, load_books,
+                                stable_books)
 from quire.sources.warehouse import write_table
 
 
@@ -42,15 +44,14 @@ def word_frequency_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(bars, "word_frequency_bars").orderBy(F.desc("count"), F.asc("word"))
 
 
-def run_report(spark: SparkSession, tables_dir: str, **lda_params) -> dict[str, DataFrame]:
-    """Ingest once, fit the topic model once and write every report table.
+def run_report(books: DataFrame, lexicon: Lexicon, **lda_params) -> dict[str, DataFrame]:
+    """Write every report table of ``books``; the topic model is fitted once.
 
     Returns the written tables by name. Each table is read back from its
     files, so every later step starts from durable data rather than from
     the lineage of the ingest.
     """
-    books = write_table(load_books(spark, tables_dir), BOOKS_TABLE, sort_within=["file", "book_no"])
-    lexicon = load_lexicon(spark, tables_dir)
+    books = write_table(books, BOOKS_TABLE, sort_within=["file", "book_no"])
     out: dict[str, DataFrame] = {"ingest_books": books}
     out["corpus_summary"] = write_table(stats.corpus_summary(books), "corpus_summary")
     series = write_table(s.word_sentence_series(books), "word_sentence_series")
@@ -61,7 +62,7 @@ def run_report(spark: SparkSession, tables_dir: str, **lda_params) -> dict[str,
     out["word_sentence_series"] = series
     out["word_frequency_bars"] = write_table(
         s.word_frequency_bars(stats.word_frequencies(books)), "word_frequency_bars")
-    tm = fitted_model(spark, tables_dir, books=books, **lda_params)
+    tm = TopicModel(books, **lda_params)
     out["topic_series"] = write_table(s.topic_series(books, tm.mixtures()), "topic_series")
     labelled = write_table(g.label_genres(books, lexicon), "book_genres")
     out["book_genres"] = labelled
@@ -73,8 +74,18 @@ def run_report(spark: SparkSession, tables_dir: str, **lda_params) -> dict[str,
 
 def full_book_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole report and list the written tables: ``report, row_count``."""
-    tables = run_report(spark, tables_dir)
+    return _row_counts(run_report(load_books(spark, tables_dir), load_lexicon(spark, tables_dir)))
+
+
+def text_file_report(spark: SparkSession, dumps: str | list[str], tables_dir: str) -> DataFrame:
+    """The whole report from plain-text dump files, with the lexicon of ``tables_dir``."""
+    return _row_counts(run_report(ingest_text_dumps(spark, dumps),
+                                  load_lexicon(spark, tables_dir)))
+
+
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     counts = [(name, df.count()) for name, df in tables.items()]
+    spark = next(iter(tables.values())).sparkSession
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 

@@ -82,11 +82,6 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.approx_distinct_words(load_books(spark, tables_dir))
 
 
-def _books_with_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    books = stable_books(spark, tables_dir)
-    return books.join(file_corpus(read_dump_files(spark, tables_dir)), "file", "left")
-
-
 def file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file with books: corpus, books, words, sentences, distinct words."""
     books = stable_books(spark, tables_dir)
@@ -106,13 +101,18 @@ def file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_summary_by_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per corpus (null for unregistered files): files, books, words,
     sentences and distinct words."""
-    books = _books_with_corpus(spark, tables_dir)
-    counts = books.groupBy("corpus").agg(
-        F.count_distinct("file").alias("files"),
-        F.count(F.lit(1)).alias("books"),
-        F.sum(w1_count("book")).cast("bigint").alias("words"),
-        F.sum(s1_count("book")).cast("bigint").alias("sentences"))
-    distinct = (stats.words(books, ["corpus"]).distinct()
+    books = stable_books(spark, tables_dir)
+    corpus = file_corpus(read_dump_files(spark, tables_dir))
+    # Counted per file first, so that no book text takes part in the join.
+    per_file = books.groupBy("file").agg(
+        F.count(F.lit(1)).alias("books"), F.sum(w1_count("book")).alias("words"),
+        F.sum(s1_count("book")).alias("sentences"))
+    counts = per_file.join(corpus, "file", "left").groupBy("corpus").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("books").alias("books"),
+        F.sum("words").cast("bigint").alias("words"),
+        F.sum("sentences").cast("bigint").alias("sentences"))
+    distinct = (stats.words(books, ["file"]).distinct().join(corpus, "file", "left")
+                .select("corpus", "word").distinct()
                 .groupBy("corpus").agg(F.count(F.lit(1)).alias("distinct_words")))
     return (counts.join(distinct, counts["corpus"].eqNullSafe(distinct["corpus"]), "left")
             .select(counts["corpus"], F.col("files").cast("bigint").alias("files"),

@@ -51,7 +51,8 @@ def topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     The fitted model is saved next to the report tables.
     """
     tm = fitted_model(spark, tables_dir)
-    tm.model.write().overwrite().save(table_location(spark, "topic_model_lda"))
+    if tm.model is not None:
+        tm.model.write().overwrite().save(table_location(spark, "topic_model_lda"))
     return tm.term_weights()
 
 

@@ -64,8 +64,6 @@ def output_root(spark: SparkSession) -> str:
     out = spark.conf.get(OUTPUT_CONF, None)
     if not out:
         out = spark.conf.get("spark.sql.warehouse.dir")
-    if out.startswith("file:"):
-        out = out[len("file:"):]
     return out.rstrip("/") if out != "/" else out
 
 

@@ -24,8 +24,9 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions of the table at ``root``, oldest first."""
+def versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Versions of the table at ``root``, oldest first; also half-written ones if
+    ``complete`` is false."""
     jvm, fs, hroot = _jvm_fs(spark, root)
     if not fs.exists(hroot):
         return []
@@ -34,7 +35,7 @@ def versions(spark: SparkSession, root: str) -> list[int]:
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v="):
             marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not complete or fs.exists(marker):
                 out.append(int(name[2:]))
     return sorted(out)
 
@@ -52,7 +53,8 @@ def write_version(df: DataFrame, name: str, root: str | None = None) -> DataFram
     spark = df.sparkSession
     root = root or table_location(spark, name)
     vs = versions(spark, root)
-    nxt = (vs[-1] + 1) if vs else 0
+    # A version that a crashed write left behind keeps its number.
+    nxt = max(versions(spark, root, complete=False), default=-1) + 1
     target = f"{root}/v={nxt}"
     df.write.mode("errorifexists").parquet(target)
     _written_this_run.add(target)
