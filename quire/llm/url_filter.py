@@ -97,10 +97,11 @@ class UrlModel:
                 p = np.full(rows[-1], 1 / 256)
                 for size in range(ORDER + 1):
                     # The context of a byte is the gram of ``size`` bytes that ends before it.
-                    context = np.zeros(rows[-1])
-                    context[1:] = counts[size][:-1, side]
-                    if size == 0:
-                        context[:] = counts[0][:, side]
+                    # That of a URL's first byte is as frequent as the end of a URL.
+                    context = counts[0][:, side]
+                    if size:
+                        context = np.roll(counts[size][:, side], 1)
+                        context[rows[:-1]] = counts[1][rows[1] - 1, side]
                     p = (counts[size + 1][:, side] + BACKOFF_WEIGHT * p) / (
                         np.maximum(context, counts[size + 1][:, side]) + BACKOFF_WEIGHT)
                 total += sign * np.log(p)
@@ -155,8 +156,11 @@ def fit_url_model(urls: DataFrame, url_col: str, allow_col: str) -> UrlModel:
     # Each threshold's share of wrong verdicts, either side counting the same.
     wrong = (np.concatenate(([0], np.cumsum(allow))) / allow.sum()
              + 1 - np.concatenate(([0], np.cumsum(~allow))) / (~allow).sum())
-    ends = np.concatenate(([value[0] - 1], (value[1:] + value[:-1]) / 2, [value[-1] + 1]))
-    return replace(model, threshold=float(ends[wrong == wrong.min()].mean()))
+    # Of the thresholds that do best, the one nearest to an even likelihood.
+    low = np.nextafter(np.concatenate(([-np.inf], value)), np.inf)
+    high = np.concatenate((value, [np.inf]))
+    nearest = np.clip(0.0, low, high)[wrong == wrong.min()]
+    return replace(model, threshold=float(nearest[np.abs(nearest).argmin()]))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
