@@ -142,8 +142,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         payload_digest(F.col("payload")).alias("digest")).checkpoint()
     originals = records.where("record_type = 'response' and id is not null").groupBy("id").agg(
         F.min("size").alias("first_size"), F.min("digest").alias("first_digest"))
-    return (records.join(originals.withColumnRenamed("id", "refers_to"), "refers_to", "left")
-            .select(F.col("id").alias("page_id"),
-                    F.coalesce("size", "first_size").alias("payload_bytes"),
-                    F.coalesce("digest", "first_digest").alias("payload_digest"),
-                    "record_type", "refers_to"))
+    # Only revisits look for another record; the others' null references would meet in one task.
+    revisits = (records.where("refers_to is not null").drop("size", "digest")
+                .join(originals.withColumnRenamed("id", "refers_to"), "refers_to")
+                .withColumnsRenamed({"first_size": "size", "first_digest": "digest"}))
+    return records.where("refers_to is null").unionByName(revisits).select(
+        F.col("id").alias("page_id"), F.col("size").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), "record_type", "refers_to")
