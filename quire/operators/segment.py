@@ -76,12 +76,21 @@ def distinct_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     return chunked.dropDuplicates(["file", "chunk", "line_no"])
 
 
+def _run_of(order: str, bits: int) -> Column:
+    """The run of ``2**bits`` consecutive values that ``order`` falls into.
+
+    Never null, so that a join on it adds no null filter below the shuffle of
+    the lines, and all branches read that one shuffle.
+    """
+    return F.coalesce(F.shiftright(order, bits), F.lit(0))
+
+
 def running_total_before(per_chunk: DataFrame, order: str, value: str, out: str,
                          super_bits: int = DEFAULT_SUPER_BITS) -> DataFrame:
     """``file, <order>, <out>``: per file, the sum of ``value`` over rows
     with a smaller ``order``. Two levels: windows within runs of
     ``2**super_bits`` consecutive ``order`` values, plus one row per run."""
-    pc = per_chunk.withColumn("_super", F.shiftright(order, super_bits))
+    pc = per_chunk.withColumn("_super", _run_of(order, super_bits))
     w = Window.partitionBy("file", "_super").orderBy(order)
     local = pc.withColumn("_local", F.coalesce(
         F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -121,7 +130,7 @@ def _chunk_context(per_chunk: DataFrame, super_bits: int = DEFAULT_SUPER_BITS) -
     with one row per run, so no window sorts more than one run of chunks
     or one file's runs, however large a file is.
     """
-    pc = per_chunk.withColumn("super", F.shiftright("chunk", super_bits))
+    pc = per_chunk.withColumn("super", _run_of("chunk", super_bits))
     w = Window.partitionBy("file", "super").orderBy("chunk")
     local = (pc
              .withColumn("crn", F.row_number().over(w))
@@ -254,17 +263,17 @@ def clean_lines(lines: DataFrame, fold: bool = False,
     """Distinct, chunked, cleaned lines: ``file, chunk, line_no, text``.
 
     Repeated deliveries count once; a null line reads as empty. Cleaning
-    runs after the shuffle, spread over ``(file, chunk)`` partitions, which
-    are never larger than ``chunk_lines`` lines. With ``max_lines``, each
+    runs before the shuffle, so that every line is cleaned once, whatever
+    reads the shuffled lines, and fewer bytes move. With ``max_lines``, each
     file keeps only its first ``max_lines`` distinct lines by line number.
     """
     src = lines.select("file", "line_no", "line")
     if max_lines is not None:
         src = (number_lines(src, chunk_lines).where(F.col("line_index") < max_lines)
                .select("file", "line_no", "line"))
-    return distinct_lines(src, chunk_lines).select(
-        "file", "chunk", "line_no",
-        clean_text(F.coalesce(F.col("line"), F.lit("")), fold=fold).alias("text"))
+    text = clean_text(F.coalesce(F.col("line"), F.lit("")), fold=fold)
+    return distinct_lines(src.select("file", "line_no", text.alias("text")), chunk_lines).select(
+        "file", "chunk", "line_no", "text")
 
 
 def marker_counts(laid_out: DataFrame) -> DataFrame:

@@ -47,3 +47,18 @@ def test_books_do_not_depend_on_layout(spark, sf):
 def test_no_python_in_plans(spark, sf, job):
     plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_ingest_scans_shuffles_and_cleans_lines_once(spark, sf):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        books = ingest.load_books(spark, sf)
+        books.collect()
+        plan = books._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("FileScan parquet") == 1
+    shuffles = [line for line in plan.splitlines() if "REPARTITION" in line]
+    assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1
+    assert plan.count("regexp_replace(lower(") == 1
