@@ -16,7 +16,7 @@ from quire.llm import queries
 from quire.llm.language_id import UNDETERMINED, fit_language_filters, language_of
 from quire.llm.mixing import mix_sources
 from quire.llm.packing import pack_documents
-from quire.llm.simhash import near_duplicates
+from quire.llm.simhash import drop_near_duplicates
 from quire.llm.toxicity import TOXIC_AT, fit_toxicity, toxicity_of
 from quire.session import checkpoint_root
 from quire.sources.tables import read_documents, table_path
@@ -36,9 +36,7 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def match_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

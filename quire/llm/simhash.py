@@ -107,3 +107,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return prints.join(groups, "bits").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
         "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs``, with all its columns, of each near-duplicate group.
+
+    The row with the smallest id stays; null ids come last. Rows are told apart by
+    id and text, so different texts under one id are judged each for itself, and of
+    rows that repeat both, any one stays.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                   F.xxhash64(text_col).alias("text_hash"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                       F.col(text_col).alias("text"), key.alias("key"))
+    groups = near_duplicates(rows, "key", "text", shingle_words, max_bits)
+    # Only keys whose rows do not simply stay.
+    marked = (groups.groupBy("key").agg(F.min("component_id").alias("first"),
+                                        F.count("*").alias("times"))
+              .select("key", (F.col("key") != F.col("first")).alias("copy"), "times")
+              .where("copy or times > 1").checkpoint())
+    kept = rows.join(marked.select("key"), "key", "left_anti").select("doc.*")
+    repeated = marked.where("not copy").select("key")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+                            .select("doc.*"))

@@ -19,7 +19,7 @@ from quire.llm.language_id import fit_language_filters, language_of
 from quire.llm.mixing import mix_sources, word_count
 from quire.llm.packing import pack_documents
 from quire.llm.queries import tokenizer_definition
-from quire.llm.simhash import fingerprint, near_duplicates
+from quire.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 from quire.llm.toxicity import fit_toxicity, toxicity_of
 from quire.llm.url_filter import Rule, fit_url_model, host_of, judge_urls, path_of
 from quire.llm.warc import read_archives, write_archives
@@ -84,6 +84,21 @@ def test_near_duplicates_match_all_pairs(spark, odd, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark, odd, none):
+    one, other = sentence(1, 200), sentence(2, 200)
+    # Id 5 names two texts; the last rows repeat others.
+    rows = [(3, one, "a"), (5, one, "b"), (5, other, "c"), (None, other, "d"), (7, other, "e"),
+            (None, sentence(3), "f"), (3, one, "g"), (9, None, "h"), (8, "", "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [
+        (0, sentence(3)), (3, one), (5, other), (8, "")]
+    prints = {fingerprint((t or "").encode(), 3) for t in ODD}
+    assert drop_near_duplicates(odd).count() == len(prints)
+    assert drop_near_duplicates(none).count() == 0
+
+
 def test_languages(spark, odd, none):
     other = [w[::-1] + "en" for w in WORDS]
     texts = [sentence(i, 30, WORDS if i % 2 else other) for i in range(80)]
