@@ -65,11 +65,6 @@ def clean_text(c: Column | str, fold: bool = False) -> Column:
     return F.regexp_replace(lowered, _DELETED_BY_CLEANING, "")
 
 
-def is_blank_book(c: Column | str) -> Column:
-    """True for null, empty and space-only text (tabs do not count as blank)."""
-    return F.coalesce(F.trim(_col(c)) == "", F.lit(True))
-
-
 def w1_words(c: Column | str) -> Column:
     """Array of W1 words in text order."""
     return F.regexp_extract_all(_col(c), F.lit(r"\S+"), 0)
@@ -124,8 +119,3 @@ def w4_tokens(c: Column | str) -> Column:
             .when(text == "", F.array(F.lit("")))
             .when(body == "", F.array().cast("array<string>"))
             .otherwise(F.split(body, r"\s", -1)))
-
-
-def with_label(c: Column | str) -> Column:
-    """Display label of a chart bar: the value followed by ``!``."""
-    return F.concat(_col(c), F.lit("!"))

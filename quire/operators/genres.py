@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.lexicon import Lexicon, genre_expr
@@ -78,31 +78,58 @@ def label_agreement(books: DataFrame, lexicon: Lexicon, col: str = "book") -> Da
                                       total("whole", "whole_word_only"))
 
 
-def top_words_per_group(group_words: DataFrame, group: str, n: int = 20,
-                        spread: int = 64) -> DataFrame:
-    """Per group, the ``n`` most frequent words, ties by word:
-    ``group, rank, word, count``.
-
-    Words are counted per (group, word) with map-side pre-aggregation. A
-    group's vocabulary can be huge, so ranking runs in two rounds: first
-    within ``spread`` hash slices of each group, keeping each slice's top
-    ``n``, then over the at most ``n * spread`` survivors. The result is
-    exact, because a word in the group's top ``n`` is in its slice's top
-    ``n``.
+def top_per_group(rows: DataFrame, group: str, order: list[Column], n: int,
+                  spread: int = 64) -> DataFrame:
+    """The first ``n`` rows of each group by ``order``, with their ``rank``.
+
+    Rows have a ``word``. A group's vocabulary can be huge, so ranking runs in two
+    rounds: first within ``spread`` hash slices of each group, keeping each slice's
+    first ``n``, then over the at most ``n * spread`` survivors. The result is exact,
+    because a word in the group's first ``n`` is in its slice's first ``n``.
     """
-    counts = group_words.groupBy(group, "word").agg(F.count(F.lit(1)).alias("count"))
-    order = (F.desc("count"), F.asc("word"))
-    sliced = counts.withColumn("slice", F.pmod(F.xxhash64("word"), F.lit(spread)))
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("word"), F.lit(spread)))
     firsts = (sliced.withColumn("r", F.row_number().over(
         Window.partitionBy(group, "slice").orderBy(*order)))
-        .where(F.col("r") <= n))
+        .where(F.col("r") <= n).drop("r", "slice"))
     w = Window.partitionBy(group).orderBy(*order)
     return (firsts.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= n)
-            .select(group, "rank", "word", "count"))
+            .where(F.col("rank") <= n))
+
+
+def top_words_per_group(group_words: DataFrame, group: str, n: int = 20,
+                        spread: int = 64) -> DataFrame:
+    """Per group, the ``n`` most frequent words, ties by word:
+    ``group, rank, word, count``."""
+    counts = group_words.groupBy(group, "word").agg(F.count(F.lit(1)).alias("count"))
+    top = top_per_group(counts, group, [F.desc("count"), F.asc("word")], n, spread)
+    return top.select(group, "rank", "word", "count")
 
 
 def genre_top_words(books: DataFrame, lexicon: Lexicon, n: int = 20) -> DataFrame:
     """``genre, rank, word, count``: the top ``n`` W2 words of each genre."""
     labelled = books.select(genre_expr(F.col("book"), lexicon).alias("genre"), "book")
     return top_words_per_group(words(labelled, ["genre"]), "genre", n)
+
+
+def distinctive_words(books: DataFrame, lexicon: Lexicon, n: int = 20) -> DataFrame:
+    """``genre, rank, word, count, score``: the ``n`` W2 words that most set a genre apart.
+
+    ``score`` is the log-likelihood ratio of a word's use in the genre's books
+    against its use in all others; only words that the genre uses more often than
+    the others qualify. ``count`` is the word's number of occurrences in the genre.
+    """
+    labelled = books.select(genre_expr(F.col("book"), lexicon).alias("genre"), "book")
+    counts = words(labelled, ["genre"]).groupBy("genre", "word").agg(
+        F.count(F.lit(1)).alias("count"))
+    # One row per genre of the lexicon; the sums over all genres need no second pass.
+    totals = (counts.groupBy("genre").agg(F.sum("count").alias("own_total"))
+              .withColumn("total", F.sum("own_total").over(Window.partitionBy(F.lit(0)))))
+    a, c = F.col("count"), F.col("own_total")
+    b, d = F.col("used") - a, F.col("total") - c
+    share = F.col("used") / F.col("total")
+    score = 2 * (a * F.log(a / (c * share))
+                 + F.when(b > 0, b * F.log(b / (d * share))).otherwise(0.0))
+    scored = (counts.withColumn("used", F.sum("count").over(Window.partitionBy("word")))
+              .join(totals, "genre").where((d > 0) & (a / c > b / d)).withColumn("score", score))
+    top = top_per_group(scored, "genre", [F.desc("score"), F.asc("word")], n)
+    return top.select("genre", "rank", "word", "count", "score")

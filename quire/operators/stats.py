@@ -19,16 +19,6 @@ from quire.functions.text import (
 KEY = ["file", "book_no"]
 
 
-def with_word_count(books: DataFrame, col: str = "book") -> DataFrame:
-    """Adds ``word_count``: W1 words per book."""
-    return books.withColumn("word_count", w1_count(col))
-
-
-def with_sentence_count(books: DataFrame, col: str = "book") -> DataFrame:
-    """Adds ``sentence_count``: S1 sentences per book."""
-    return books.withColumn("sentence_count", s1_count(col))
-
-
 def explode_words(books: DataFrame, key: list[str] = KEY, col: str = "book") -> DataFrame:
     """One row per W2 word occurrence: key, ``pos`` (position among the
     book's W1 words) and ``word``."""

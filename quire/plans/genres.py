@@ -66,6 +66,12 @@ def genre_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.genre_top_words(load_books(spark, tables_dir), load_lexicon(spark, tables_dir), 20)
 
 
+def genre_distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``genre, rank, word, count, score``: the twenty words that most set each genre's
+    books apart, as candidates for the lexicon."""
+    return g.distinctive_words(load_books(spark, tables_dir), load_lexicon(spark, tables_dir), 20)
+
+
 def genre_whole_word_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per genre, books that substring and whole-word matching label alike or not."""
     return g.label_agreement(load_books(spark, tables_dir), load_lexicon(spark, tables_dir))
@@ -119,6 +125,25 @@ LEFT JOIN books b ON contains(lower(b.book), l.keyword)
 LEFT JOIN labelled lb ON lb.file = b.file AND lb.book_no = b.book_no
 GROUP BY l.genre, l.keyword
 """
+GENRE_DISTINCTIVE_WORDS_SQL = "WITH " + BOOKS_CTE_SQL + _GENRES_CTE_SQL + r""",
+used AS (
+  SELECT genre, regexp_replace(w, '[.!?]', '', 'g') AS word, count(*)::DOUBLE AS a
+  FROM (SELECT l.genre, unnest(regexp_extract_all(b.book, '[^\t\n\x0B\f\r ]+')) AS w
+        FROM books b JOIN labelled l USING (file, book_no))
+  WHERE word <> '' GROUP BY ALL),
+sums AS (
+  SELECT *, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY genre) AS c,
+         sum(a) OVER () - sum(a) OVER (PARTITION BY genre) AS d
+  FROM used),
+scored AS (
+  SELECT genre, word, a::BIGINT AS count,
+         2 * (a * ln(a / (c * (a + b) / (c + d)))
+              + CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END) AS score
+  FROM sums WHERE d > 0 AND a / c > b / d)
+SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY round(score, 9) DESC, word))::INT AS rank,
+       word, count, score
+FROM scored QUALIFY rank <= 20
+"""
 GENRE_COUNTS_BY_CORPUS_SQL = "WITH " + BOOKS_CTE_SQL + _GENRES_CTE_SQL + r""",
 reg AS (SELECT path AS file, CASE WHEN lower(trim(corpus)) = '' THEN NULL
                ELSE lower(trim(corpus)) END AS corpus

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.operators import markers
 from quire.operators.registry import file_registry
 from quire.operators.segment import (
     books_from_layout, clean_lines, cut_layout, distinct_lines, marker_counts, number_lines,
@@ -86,11 +87,11 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("line").isNull()).alias("null_lines"),
         F.count_if(F.col("line").rlike(r"^\s*\z")).alias("blank_lines"))
     layout = cut_layout(clean_lines(lines))
-    markers = marker_counts(layout)
+    cuts = marker_counts(layout)
     books = books_from_layout(layout).groupBy("file").agg(F.count(F.lit(1)).alias("books"))
     registered = (read_dump_files(spark, tables_dir).select(F.col("path").alias("file"))
                   .distinct().withColumn("registered", F.lit(True)))
-    report = (raw.join(per_line, "file").join(markers, "file", "left")
+    report = (raw.join(per_line, "file").join(cuts, "file", "left")
               .join(books, "file", "left").join(registered, "file", "left"))
     report = report.select(
         "file",
@@ -106,6 +107,19 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(report, "ingest_quality_report")
 
 
+def file_marker_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file, the cuts made by ISBN markers, by copyright years on one line and by
+    those that span two lines, to audit the front matter."""
+    return markers.marker_kinds(cut_layout(clean_lines(read_dump_lines(spark, tables_dir))))
+
+
+def book_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copyright year or ISBN that stood where each book was cut, to date and identify
+    the books: ``file, book_no, marker, copyright_year, isbn``."""
+    layout = cut_layout(clean_lines(read_dump_lines(spark, tables_dir)))
+    return markers.catalogue(books_from_layout(layout), markers.book_markers(layout))
+
+
 def current_file_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current registration per manifest path, with a normalised corpus
     and whether the path has landed lines; upserted into the registry
@@ -181,6 +195,34 @@ SELECT raw.file, raw.rows::BIGINT AS rows, dl.distinct_lines::BIGINT AS distinct
 FROM raw JOIN dl USING (file) LEFT JOIN mk USING (file) LEFT JOIN bk USING (file)
 """
 
+# Lines are cleaned one by one and joined by a character that cleaned text never holds, so
+# that a year on the next line can be told from one on the same line.
+FILE_MARKER_KINDS_SQL = r"""
+WITH lines AS (SELECT DISTINCT file, line_no, line FROM dump_lines),
+texts AS (
+  SELECT file, string_agg(regexp_replace(lower(coalesce(line, '')), '[^a-z0-9.!?\t\n\x0B\f\r ]',
+                                         '', 'g'), chr(1) ORDER BY line_no) AS text
+  FROM lines GROUP BY file)
+SELECT file, len(regexp_extract_all(text, 'isbn'))::BIGINT AS isbn_cuts,
+       len(regexp_extract_all(text, 'copyright [0-9]{4}'))::BIGINT AS same_line_year_cuts,
+       len(regexp_extract_all(text, 'copyright\x01[0-9]{4}'))::BIGINT AS spanning_year_cuts
+FROM texts
+"""
+
+BOOK_CATALOGUE_SQL = "WITH " + BOOKS_CTE_SQL + r""",
+cuts AS (SELECT file, regexp_extract_all(text, 'isbn|copyright [0-9]{4}') AS found FROM file_texts),
+named AS (
+  SELECT file, book_no, CASE WHEN book_no > 0 THEN found[book_no] END AS cut,
+         list_filter(string_split_regex(regexp_replace(book, '[.!?]', '', 'g'),
+                                        '[\t\n\x0B\f\r ]+'), lambda w: w <> '')[1:3] AS words
+  FROM books JOIN cuts USING (file))
+SELECT file, book_no, split_part(cut, ' ', 1) AS marker,
+       CASE WHEN cut <> 'isbn' THEN right(cut, 4)::INT END AS copyright_year,
+       CASE WHEN cut = 'isbn' THEN
+         list_filter(words, lambda w: regexp_full_match(w, '[0-9]{13}|[0-9]{9}[0-9x]'))[1] END AS isbn
+FROM named
+"""
+
 
 def ingest_text_dumps(spark: SparkSession, paths: str | list[str], fold: bool = False,
                       max_lines: int | None = None) -> DataFrame:

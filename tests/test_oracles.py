@@ -13,6 +13,9 @@ CASES = {
     "read_dump_lines": (ingest.read_dump_lines_job, ingest.DISTINCT_LINES_SQL),
     "current_file_registry": (ingest.current_file_registry, ingest.FILE_REGISTRY_SQL),
     "ingest_quality_report": (ingest.ingest_quality_report, ingest.INGEST_QUALITY_SQL),
+    "file_marker_kinds": (ingest.file_marker_kinds, ingest.FILE_MARKER_KINDS_SQL),
+    "book_catalogue": (ingest.book_catalogue, ingest.BOOK_CATALOGUE_SQL),
+    "genre_distinctive_words": (genres.genre_distinctive_words, genres.GENRE_DISTINCTIVE_WORDS_SQL),
     "book_word_counts": (statistics.book_word_counts, statistics.BOOK_WORD_COUNTS_SQL),
     "book_sentence_counts": (statistics.book_sentence_counts, statistics.BOOK_SENTENCE_COUNTS_SQL),
     "book_words": (statistics.book_words, statistics.BOOK_WORDS_SQL),
