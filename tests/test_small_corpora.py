@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from quire.functions.lexicon import lexicon_from_table
 from quire.functions.text import s2_pieces, w4_tokens
 from quire.operators import genres as g
+from quire.operators import series, stats, topics
+from quire.operators.ordering import with_position
 from quire.operators.topics import TopicModel, dominant_topic, training_partitions
 from quire.plans import reports, statistics
 from quire.plans.merge import daily_books_merge
+from quire.plans.topics import genre_profile
 from quire.sources.upsert import read_latest, write_version
 
 LEXICON = [("Sea", ["ship", "sea"]), ("Art", ["art"])]
@@ -73,6 +76,51 @@ def test_top_words_and_bars(spark, books):
                                         ("Unknown", 1, "Unknown!")]
 
 
+def test_word_bars(spark, books):
+    bars = series.word_frequency_bars(stats.word_frequencies(books)).collect()
+    assert [tuple(r) for r in bars] == [
+        ("art", 2, "art!"), ("party", 2, "party!"), ("the", 2, "the!"), ("a", 1, "a!"),
+        ("ship", 1, "ship!"), ("x", 1, "x!")]
+
+
+def test_positions_follow_the_order(spark):
+    rows = [(f"f{i % 7}", i * 1000) for i in range(500)]
+    got = with_position(spark.createDataFrame(rows, "file string, no long").repartition(9),
+                        "file", "no").collect()
+    assert {(r["file"], r["no"]): r["position"] for r in got} == {
+        row: i for i, row in enumerate(sorted(rows))}
+    assert with_position(spark.createDataFrame([], "file string, no long"), "file", "no").count() == 0
+
+
+def test_topic_reports(spark, books):
+    mixtures = spark.createDataFrame(
+        [(f, n, t, w) for (f, n, _), own in zip(BOOKS, [(1.0, 0.0), (0.5, 0.5), (0.25, 0.75), (0.0, 0.0)])
+         for t, w in enumerate(own)], "file string, book_no bigint, topic_id int, weight double")
+    placed = {tuple(r) for r in series.topic_series(books, mixtures).collect()}
+    assert placed == {(0, 0, 1.0), (0, 1, 0.0), (1, 0, 0.5), (1, 1, 0.5), (2, 0, 0.25), (2, 1, 0.75),
+                      (3, 0, 0.0), (3, 1, 0.0)}
+    profile = {tuple(r) for r in genre_profile(g.label_genres(books, LEXICON), mixtures).collect()}
+    assert profile == {("Sea", 0, 1, 1.0), ("Sea", 1, 1, 0.0), ("Art", 0, 2, 0.375),
+                       ("Art", 1, 2, 0.625), ("Unknown", 0, 1, 0.0), ("Unknown", 1, 1, 0.0)}
+    terms = spark.createDataFrame([(0, 0, "a", 0.2), (0, 1, "b", 0.4), (0, 2, "c", 0.4)],
+                                  "topic_id int, term_id int, term string, weight double")
+    assert [tuple(r) for r in topics.topic_top_terms(terms, 2).orderBy("rank").collect()] == [
+        (0, 1, 1, "b", 0.4), (0, 2, 2, "c", 0.4)]
+
+
+def test_term_counts(spark, books):
+    vocabulary = spark.createDataFrame([(0, "art"), (1, "party")], "term_id int, term string")
+    got = {tuple(r) for r in topics.term_counts(topics.tokenize(books), vocabulary).collect()}
+    assert got == {("a", 0, 1, 1), ("a", 1, 0, 2), ("b", 0, 1, 1)}
+
+
+def test_empty_sentences_can_be_left_out(spark):
+    book = spark.createDataFrame([("a", 0, "one two..three")], "file string, book_no bigint, book string")
+    lengths = stats.sentence_lengths(book)
+    assert tuple(stats.sentence_length_stats(lengths).first()) == (3, pytest.approx(4 / 3), 1)
+    assert tuple(stats.sentence_length_stats(lengths, drop_empty=True).first()) == (2, 1.5, 1)
+
+
 def test_long_runs_take_linear_time(spark):
     text = "one." + "." * 1_000_000 + " " * 1_000_000 + "two . \n\t "
     row = spark.createDataFrame([(text,)], "t string").select(
