@@ -13,6 +13,9 @@ partitions follows the number of books alone, so refits agree on any cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -32,6 +35,9 @@ SEED = 42
 # The training input has one partition for so many books, and at least so many.
 BOOKS_PER_PARTITION = 1000
 LEAST_PARTITIONS = 16
+# Topic counts that a comparison tries, and the part of the texts it tests them on.
+TOPIC_COUNTS = (5, 10, 15, 20, 30)
+TEST_PART = 5
 
 
 def tokenize(books: DataFrame, key: list[str] = KEY, col: str = "book") -> DataFrame:
@@ -187,3 +193,56 @@ class TopicModel:
                 *KEY, F.explode(F.sequence(F.lit(0), F.lit(self.k - 1))).alias("topic_id"),
                 F.lit(0.0).alias("weight"))
         return topic_mixtures(self.model, self.train)
+
+
+def compare_topic_counts(books: DataFrame, counts: Sequence[int] = TOPIC_COUNTS,
+                         vocab_size: int = VOCAB_SIZE, min_df: int = MIN_DF, seed: int = SEED,
+                         **lda_params) -> DataFrame:
+    """How well models with several topic counts predict the tokens of unseen books.
+
+    One row per count: ``topics, train_books, test_books, test_tokens,
+    log_perplexity``. One text in ``TEST_PART``, drawn by its hash so that copies stay
+    together, is kept for testing; vocabulary and models come from the others.
+    ``log_perplexity`` is minus the mean log probability of the test books' vocabulary
+    tokens, lower being better, and null without any.
+    """
+    split = F.pmod(F.xxhash64("book", F.lit(seed)), F.lit(TEST_PART)) == 0
+    tokens = books.select(*KEY, w4_tokens("book").alias("tokens"), split.alias("test"))
+    train, test = tokens.where("not test"), tokens.where("test")
+    sizes = tokens.agg(F.count_if(~F.col("test")), F.count_if("test")).first()
+    sized = [F.lit(n).cast("bigint").alias(name)
+             for n, name in zip(sizes, ("train_books", "test_books"))]
+    checkpoint_root(books.sparkSession)
+    terms = vocabulary_terms(build_vocabulary(train, vocab_size, min_df), vocab_size)
+    if not terms:
+        return books.sparkSession.createDataFrame([(k,) for k in counts], "topics int").select(
+            "topics", *sized, F.lit(0).cast("bigint").alias("test_tokens"),
+            F.lit(None).cast("double").alias("log_perplexity"))
+    laid = training_layout(features(train, terms), training_partitions(sizes[0]))
+    unseen = features(test, terms).checkpoint()
+    rows = [unseen_likelihood(fit_topics(laid, k, seed=seed, **lda_params), unseen)
+            .select(F.lit(k).alias("topics"), *sized, "test_tokens", "log_perplexity")
+            for k in counts]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def unseen_likelihood(model: LocalLDAModel, feats: DataFrame) -> DataFrame:
+    """One row: ``test_tokens`` and ``log_perplexity`` of the books behind ``feats``.
+
+    A token's probability is the sum over topics of the book's topic weight times
+    the topic's weight for the term. The table of term weights (vocabulary x topics)
+    is broadcast.
+    """
+    weights = (model.describeTopics(maxTermsPerTopic=model.vocabSize())
+               .select("topic", F.explode(F.arrays_zip("termIndices", "termWeights")).alias("t"))
+               .groupBy(F.col("t.termIndices").alias("term_id"))
+               .agg(F.array_sort(F.collect_list(F.struct("topic", "t.termWeights"))).alias("by_topic"))
+               .select("term_id", F.col("by_topic.termWeights").alias("term_weights")))
+    held = (model.transform(feats)
+            .select(vector_to_array("topicDistribution").alias("mixture"),
+                    F.posexplode(vector_to_array("features")).alias("term_id", "n"))
+            .where("n > 0").join(F.broadcast(weights), "term_id"))
+    chance = F.aggregate(F.zip_with("mixture", "term_weights", lambda m, w: m * w), F.lit(0.0),
+                         lambda a, b: a + b)
+    return held.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("test_tokens"),
+                    (-F.sum(F.col("n") * F.log(chance)) / F.sum("n")).alias("log_perplexity"))

@@ -10,12 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.lexicon import Lexicon, lexicon_from_table
+from quire.functions.lexicon import UNKNOWN, Lexicon, lexicon_from_table
 from quire.functions.text import clean_text
 from quire.operators import genres as g
 from quire.operators import stats
 from quire.operators.registry import file_corpus
+from quire.operators.suggestions import (
+    fit_genres, labelled_words, suggest_genres, suggestion_accuracy,
+)
 from quire.plans.ingest import BOOKS_CTE_SQL, load_books, stable_books
+from quire.session import table_location
 from quire.sources.tables import read_documents, read_dump_files, read_genre_keywords
 from quire.sources.warehouse import write_table
 
@@ -77,6 +81,24 @@ def genre_whole_word_agreement(spark: SparkSession, tables_dir: str) -> DataFram
     return g.label_agreement(load_books(spark, tables_dir), load_lexicon(spark, tables_dir))
 
 
+def genre_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``file, book_no, genre, confidence``: a learned genre for each book without a keyword.
+
+    The fitted model is saved as ``genre_suggestion_model``; its accuracy on held-out
+    labelled books is written as table ``genre_suggestion_accuracy``.
+    """
+    lexicon = load_lexicon(spark, tables_dir)
+    rows = labelled_words(stable_books(spark, tables_dir), lexicon)
+    labelled, unknown = rows.where(F.col("genre") != UNKNOWN), rows.where(F.col("genre") == UNKNOWN)
+    write_table(suggestion_accuracy(labelled, lexicon), "genre_suggestion_accuracy")
+    if labelled.isEmpty():
+        return unknown.limit(0).select(*KEY, "genre", F.lit(1.0).alias("confidence"))
+    model = fit_genres(labelled, lexicon)
+    model.write().overwrite().save(table_location(spark, "genre_suggestion_model"))
+    return suggest_genres(model, unknown).select(*KEY, F.col("suggested").alias("genre"),
+                                                 "confidence")
+
+
 def document_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared documents as stand-in books: ``doc_id, book`` with the
     ingest's cleaning and no marker cutting; blank ones dropped."""

@@ -86,6 +86,12 @@ def genre_topic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_profile(labelled, tm.mixtures())
 
 
+def topic_count_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topics, train_books, test_books, test_tokens, log_perplexity``: how well models
+    with 5 to 30 topics predict unseen books, to choose the number of topics."""
+    return t.compare_topic_counts(stable_books(spark, tables_dir))
+
+
 def genre_profile(labelled: DataFrame, mixtures: DataFrame) -> DataFrame:
     """Mean topic weight per genre; ``books`` counts the genre's books."""
     return (mixtures.join(labelled, KEY).groupBy("genre", "topic_id")
