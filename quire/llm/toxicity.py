@@ -83,6 +83,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     Each class gives about ``texts_per_class`` texts, chosen by a hash of the
     id, so neither the model nor the list of chosen ids grows with the corpus.
+    Calibration weights each text by how many it stands for, so that the scores
+    follow the classes' natural ratio whatever the size of the sample.
     Rows with other labels, null ids or null texts are passed over. If a class
     has no label, every text scores about 0.
     """
@@ -91,8 +93,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(1))
-    share = F.when(F.col("toxic") == 1, min(1.0, texts_per_class / sizes[1])).otherwise(
-        min(1.0, texts_per_class / sizes[0]))
+    shares = np.array([min(1.0, texts_per_class / sizes[c]) for c in (0, 1)])
+    share = F.when(F.col("toxic") == 1, float(shares[1])).otherwise(float(shares[0]))
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
     fold = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(CALIBRATION_PART))
     chosen = labels.where(draw < share).dropDuplicates(["id"]).withColumn("fold", fold)
@@ -107,7 +109,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     held = sample.where("fold = 0").select(contrasts("text").alias("x"), "toxic").toPandas()
     if held["toxic"].nunique() < 2:
         return replace(model, weights=(4.0, 0.0, -4.0))
-    return replace(model, weights=_logistic(np.stack(held["x"]), held["toxic"].to_numpy(float)))
+    toxic = held["toxic"].to_numpy(np.int64)
+    return replace(model, weights=_logistic(np.stack(held["x"]), toxic, 1 / shares[toxic]))
 
 
 def _models(texts: DataFrame) -> ToxicityModel:
@@ -159,13 +162,17 @@ def _models(texts: DataFrame) -> ToxicityModel:
     return ToxicityModel(keys[order], np.append(ratios[order], 0.0))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
-    """Weights of the two comparisons and the constant, by damped Newton steps."""
+def _logistic(x: np.ndarray, y: np.ndarray, stands_for: np.ndarray
+              ) -> tuple[float, float, float]:
+    """Weights of the two comparisons and the constant, by damped Newton steps.
+
+    Each row counts ``stands_for`` times.
+    """
     weights, inputs = np.zeros(3), np.column_stack([x, np.ones(len(x))])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        bend = inputs.T @ (inputs * (p * (1 - p))[:, None]) + 0.01 * np.eye(3)
-        weights += np.linalg.solve(bend, inputs.T @ (y - p) - 0.01 * weights)
+        bend = inputs.T @ (inputs * (stands_for * p * (1 - p))[:, None]) + 0.01 * np.eye(3)
+        weights += np.linalg.solve(bend, inputs.T @ (stands_for * (y - p)) - 0.01 * weights)
     return tuple(weights.tolist())
 
 

@@ -128,6 +128,19 @@ def test_toxicity(spark, odd, none):
     assert none.select(toxicity_of("text", model)).count() == 0
 
 
+def test_toxicity_keeps_the_natural_ratio_in_small_samples(spark):
+    # An eighth of the texts is toxic; as many ordinary ones hold the same word.
+    texts = [sentence(i, 12) + (" dreadful" if i % 8 < 2 else "") for i in range(6000)]
+    docs = table(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 8 == 0).cast("int").alias("toxic"))
+    means = []
+    for most in (6000, 750):
+        score = toxicity_of("text", fit_toxicity(docs, labels, texts_per_class=most))
+        means.append(docs.where("doc_id % 8 < 2").select(F.avg(score)).first()[0])
+    assert means[0] == pytest.approx(0.5, abs=0.1)
+    assert means[1] == pytest.approx(means[0], abs=0.15)
+
+
 def test_scores_beat_token_counts_on_held_out_texts(spark, odd, none):
     other = [w[::-1] + "en" for w in WORDS]
     texts = [sentence(i, 60, WORDS if i % 2 else other) for i in range(300)] + ["unseen words", None]
