@@ -2,7 +2,8 @@
 
 Each stage reads what the one before it kept, as Parquet. The stages drop
 documents without a language, toxic documents and near-duplicates, choose
-documents to match the target weights of the sources, and pack the rest.
+documents to match the target weights of the sources, repeating those of small
+sources, and pack the result.
 """
 
 from __future__ import annotations
@@ -40,9 +41,14 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def match_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that bring the sources to their target weights, each used once."""
-    return mix_sources(docs, queries.mix_levels(), queries.MIX_WEIGHTS, budget_share=0.8,
-                       max_epochs=1).select(*docs.columns)
+    """Documents that bring the sources to their target weights, one row for each use.
+
+    Uses of one document are dealt to different partitions, so that packing seldom
+    puts them into the same sequence.
+    """
+    chosen = mix_sources(docs, queries.mix_levels(), queries.MIX_WEIGHTS)
+    uses = chosen.withColumn("epochs", F.explode(F.sequence(F.lit(1), "epochs")))
+    return uses.repartition("epochs", "doc_id").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
