@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import queries
-from quire.llm.language_id import UNDETERMINED, fit_language_filters, language_of
+from quire.llm.language_id import (
+    UNDETERMINED, fit_language_filters, language_of, least_share,
+)
 from quire.llm.mixing import mix_sources
 from quire.llm.packing import pack_documents
 from quire.llm.simhash import drop_near_duplicates
@@ -24,9 +26,17 @@ from quire.sources.tables import read_documents, table_path
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; empty ones and those without letters go."""
+    """Documents in a language of the corpus; gibberish and texts without letters go.
+
+    Texts too short to judge stay, and so do all texts with letters if no document
+    names its language.
+    """
     model = fit_language_filters(docs)
-    return docs.where(language_of("text", model)["lang"] != UNDETERMINED)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    guess = language_of("text", model)
+    return docs.where((guess["lang"] != UNDETERMINED)
+                      & F.coalesce(guess["share"] >= least_share(docs), F.lit(True)))
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

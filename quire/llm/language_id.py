@@ -28,6 +28,8 @@ LEAST_SEEN = 3
 #: A language contains an n-gram if it uses it at this share of the top user's rate or more.
 TYPICAL_SHARE = 0.5
 SLOTS_PER_GRAM = 16
+#: One labelled text in so many is held out to learn how much of a text is known.
+HELD_OUT_PART = 10
 
 # ASCII bytes other than letters separate words; bytes of other characters count as letters.
 _LETTER = np.arange(256, dtype=np.uint8)
@@ -129,29 +131,48 @@ def fit_language_filters(labelled: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def language_of(text: Column | str, model: LanguageFilters) -> Column:
-    """The language of each text, as a struct of ``lang`` and ``score``.
+    """The language of each text, as a struct of ``lang``, ``score`` and ``share``.
 
     ``score`` is the winner's part of all languages' evidence, from 0 to 1. A
     null text or one without letters is ``und`` with score 0. A text with
     letters always gets a learned language (the first by name on a tie, with
-    score 0 if no n-gram is known), unless there is none to learn from.
+    score 0 if no n-gram is known), unless there is none to learn from. ``share``
+    is the part of the text's n-grams that the winner contains, and null for a text
+    too short to have any.
     """
     languages = model.languages
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, share double")
     def judge(texts: pa.Array) -> pa.Array:
         best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        share, judged = np.zeros(len(texts)), np.zeros(len(texts), bool)
         if languages:
             for first, grams, rows in _grams(texts):
                 shares = model.shares(model.masks(grams), rows)
                 part = slice(first, first + len(rows) - 1)
                 best[part] = shares.argmax(axis=1)
-                score[part] = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-9)
+                share[part], judged[part] = shares.max(axis=1), np.diff(rows) > 0
+                score[part] = share[part] / np.maximum(shares.sum(axis=1), 1e-9)
         known = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(
             zero_copy_only=False) & bool(languages)
         names = np.array([*languages, UNDETERMINED], object)
         return pa.StructArray.from_arrays(
             [pa.array(names[np.where(known, best, len(languages))], pa.string()),
-             pa.array(np.where(known, score, 0.0))], names=["lang", "score"])
+             pa.array(np.where(known, score, 0.0)), pa.array(share, mask=~judged)],
+            names=["lang", "score", "share"])
 
     return judge(text)
+
+
+def least_share(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                lang_col: str = "lang") -> float:
+    """The ``share`` below which a text is in none of the languages of ``labelled``.
+
+    It is half of what 99 in 100 labelled texts reach that the filters have not
+    seen, so that clean texts stay well above it; 0 if no text can be held out.
+    """
+    held_out = F.pmod(F.xxhash64(id_col, F.lit("held out")), F.lit(HELD_OUT_PART)) == 0
+    model = fit_language_filters(labelled.where(~held_out), id_col, text_col, lang_col)
+    share = language_of(text_col, model)["share"]
+    reached = labelled.where(held_out & F.col(lang_col).isNotNull()).select(share.alias("share"))
+    return (reached.agg(F.percentile_approx("share", 0.01)).first()[0] or 0.0) / 2

@@ -29,3 +29,13 @@ def test_small_sources_reach_their_weight(spark):
                                F.sum(words)).first()
     assert abs(long / total - 0.5) < 0.02
     assert abs(total / 100_000 - 1) < 0.05
+
+
+def test_only_texts_in_a_known_language_stay(spark):
+    # Letters without sense, made up for the test.
+    gibberish = ["xqzv kjwq zzxv qpwk vbnx", "aGVsbG8gd29ybGQgdGhpcyBpcyBiYXNl"]
+    texts = [made_up_text(i, 30) for i in range(200)] + ["A.", "", "12 !?", None, *gibberish]
+    kept = corpus_pipeline.keep_identified(spark, documents(spark, texts), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(201))
+    unlabelled = corpus_pipeline.keep_identified(spark, documents(spark, texts, None), "")
+    assert sorted(r["doc_id"] for r in unlabelled.collect()) == [*range(201), 204, 205]
