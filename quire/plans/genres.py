@@ -19,7 +19,6 @@ from quire.operators.suggestions import (
     fit_genres, labelled_words, suggest_genres, suggestion_accuracy,
 )
 from quire.plans.ingest import BOOKS_CTE_SQL, load_books, stable_books
-from quire.session import table_location
 from quire.sources.tables import read_documents, read_dump_files, read_genre_keywords
 from quire.sources.warehouse import write_table
 
@@ -84,8 +83,8 @@ def genre_whole_word_agreement(spark: SparkSession, tables_dir: str) -> DataFram
 def genre_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file, book_no, genre, confidence``: a learned genre for each book without a keyword.
 
-    The fitted model is saved as ``genre_suggestion_model``; its accuracy on held-out
-    labelled books is written as table ``genre_suggestion_accuracy``.
+    The words of the fitted model are written as table ``genre_suggestion_model``, its
+    accuracy on held-out labelled books as ``genre_suggestion_accuracy``.
     """
     lexicon = load_lexicon(spark, tables_dir)
     rows = labelled_words(stable_books(spark, tables_dir), lexicon)
@@ -94,7 +93,8 @@ def genre_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     if labelled.isEmpty():
         return unknown.limit(0).select(*KEY, "genre", F.lit(1.0).alias("confidence"))
     model = fit_genres(labelled, lexicon)
-    model.write().overwrite().save(table_location(spark, "genre_suggestion_model"))
+    model.words = write_table(model.words.withColumn("genres", F.array(*map(F.lit, model.genres))),
+                              "genre_suggestion_model")
     return suggest_genres(model, unknown).select(*KEY, F.col("suggested").alias("genre"),
                                                  "confidence")
 

@@ -122,12 +122,9 @@ def book_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_file_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current registration per manifest path, with a normalised corpus
-    and whether the path has landed lines; upserted into the registry
-    table by path."""
-    from quire.sources.upsert import upsert_table
-    registry = file_registry(read_dump_files(spark, tables_dir), read_dump_lines(spark, tables_dir))
-    upsert_table(registry, "file_registry", ["path"])
-    return registry
+    and whether the path has landed lines; written as table ``file_registry``."""
+    return write_table(file_registry(read_dump_files(spark, tables_dir),
+                                     read_dump_lines(spark, tables_dir)), "file_registry")
 
 
 # DuckDB SQL stating the ingest directly: join each file's distinct lines in

@@ -18,7 +18,10 @@ from quire.operators.topics import TopicModel
 from quire.plans.genres import load_lexicon
 from quire.plans.ingest import (BOOKS_CTE_SQL, BOOKS_TABLE, ingest_text_dumps, load_books,
                                 stable_books)
-from quire.sources.warehouse import write_table
+from quire.sources.warehouse import export_table, latest_run, new_run, write_table
+
+# The table that completes an export.
+CONTENTS = "contents"
 
 
 def word_count_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,6 +86,27 @@ def text_file_report(spark: SparkSession, dumps: str | list[str], tables_dir: st
                                   load_lexicon(spark, tables_dir)))
 
 
+def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export every report table as CSV and as JSON: ``report, format, row_count``.
+
+    All files of an export lie in one new run of ``report_export``, as
+    ``<format>/<table>``. Its list of contents is written last and completes it, so
+    readers keep the earlier export until then.
+    """
+    tables = run_report(load_books(spark, tables_dir), load_lexicon(spark, tables_dir))
+    folder = new_run(spark, "report_export")
+    rows = [(name, fmt, export_table(df, fmt, f"{folder}/{fmt}/{name}").count())
+            for name, df in tables.items() for fmt in ("csv", "json")]
+    contents = spark.createDataFrame(rows, "report string, format string, row_count bigint")
+    contents.write.parquet(f"{folder}/{CONTENTS}")
+    return spark.read.parquet(f"{folder}/{CONTENTS}")
+
+
+def latest_export(spark: SparkSession) -> str | None:
+    """Folder of the newest complete export."""
+    return latest_run(spark, "report_export", CONTENTS)
+
+
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     counts = [(name, df.count()) for name, df in tables.items()]
     spark = next(iter(tables.values())).sparkSession

@@ -15,8 +15,8 @@ from quire.operators.genres import label_genres
 from quire.operators.series import topic_series as series_of_topics
 from quire.plans.genres import load_lexicon
 from quire.plans.ingest import BOOKS_CTE_SQL, load_books, stable_books
-from quire.session import checkpoint_root, table_location
-from quire.sources.warehouse import write_table
+from quire.session import checkpoint_root
+from quire.sources.warehouse import new_run, write_table
 
 KEY = ["file", "book_no"]
 
@@ -52,7 +52,7 @@ def topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tm = fitted_model(spark, tables_dir)
     if tm.model is not None:
-        tm.model.write().overwrite().save(table_location(spark, "topic_model_lda"))
+        tm.model.save(new_run(spark, "topic_model_lda"))
     return tm.term_weights()
 
 

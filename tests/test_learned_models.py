@@ -54,6 +54,19 @@ def test_keywords_teach_nothing(spark):
     assert [r["suggested"] for r in suggest_genres(model, rows.where("file = 'c'")).collect()] == ["Sea"]
 
 
+def test_a_rare_genre_has_its_own_rare_words(spark):
+    # Each word of the small genre occurs once; thousands of other words occur more often.
+    common = [f"common{i}" for i in range(3000)]
+    rows = [("a", i, "sword " + " ".join(common)) for i in range(5)]
+    rows += [("b", 0, "ship " + " ".join(f"rare{i}" for i in range(50))),
+             ("c", 0, " ".join(f"rare{i}" for i in range(20)))]
+    rows = labelled_words(spark.createDataFrame(rows, SCHEMA), LEXICON)
+    model = fit_genres(rows.where("genre <> 'Unknown'"), LEXICON)
+    assert model.words.count() == 3050
+    found = suggest_genres(model, rows.where("file = 'c'")).first()
+    assert found["suggested"] == "Sea" and found["confidence"] > 0.9
+
+
 def test_no_labelled_books(spark):
     rows = labelled_words(spark.createDataFrame([], SCHEMA), LEXICON)
     assert tuple(suggestion_accuracy(rows, LEXICON).first()) == (0, 0, None)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from quire.operators.topics import TopicModel, dominant_topic, training_partitio
 from quire.plans import reports, statistics
 from quire.plans.merge import daily_books_merge
 from quire.plans.topics import genre_profile
-from quire.sources.upsert import read_latest, write_version
+from quire.sources.warehouse import export_table, read_export, read_table, write_table
 
 LEXICON = [("Sea", ["ship", "sea"]), ("Art", ["art"])]
 BOOKS = [("a", 0, "the ship. the party"), ("a", 1, "art art"), ("b", 0, "a party"), ("b", 1, "x")]
@@ -156,26 +157,60 @@ def test_repeated_days_change_nothing(spark, tmp_path):
         assert merged([day]) == first
 
 
-def test_table_survives_a_crashed_write(spark, tmp_path):
-    root = str(tmp_path / "registry")
-    write_version(spark.range(2), "registry", root)
-    os.makedirs(f"{root}/v=1")  # what a write that never finished leaves behind
-    assert read_latest(spark, "registry", root).count() == 2
-    assert write_version(spark.range(3), "registry", root).count() == 3
-    assert read_latest(spark, "registry", root).count() == 3
+@pytest.fixture()
+def output_dir(spark, tmp_path):
+    previous = spark.conf.get("quire.output.dir")
+    spark.conf.set("quire.output.dir", str(tmp_path / "out"))
+    yield tmp_path / "out"
+    spark.conf.set("quire.output.dir", previous)
+
+
+def test_readers_keep_a_table_while_it_is_replaced(spark, output_dir):
+    before = write_table(spark.range(2), "numbers")
+    os.makedirs(output_dir / "numbers" / "run=9999")  # what a write that never finished leaves behind
+    assert read_table(spark, "numbers").count() == 2
+    assert write_table(spark.range(3), "numbers").count() == 3
+    assert (before.count(), read_table(spark, "numbers").count()) == (2, 3)
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, "letters")
+
+
+ODD_TEXTS = ["a\r", " x ", "", None, 'a\nb\r\nc\td,"q"\\', "\x0b\x0c", "\r\n", '"', "\\", "null", "#"]
 
 
-def test_report_from_text_files(spark, tmp_path):
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_exports_keep_every_value(spark, tmp_path, fmt):
+    rows = [(t, i or None, 10.0 ** i / 3) for i, t in enumerate(ODD_TEXTS)]
+    table = spark.createDataFrame(rows, "text string, n bigint, share double")
+    back = export_table(table, fmt, str(tmp_path / "full"))
+    assert sorted(map(str, back.collect())) == sorted(map(str, table.collect()))
+    assert export_table(table.limit(0), fmt, str(tmp_path / "none")).count() == 0
+
+
+def test_reports_at_the_same_time(spark, tmp_path, output_dir):
+    noon = dt.datetime(2026, 3, 2, 12)
+    lines = [("a", 0, "A ship sails.\r", noon), ("a", 1, "ISBN: 978", noon), ("a", 2, "It lands.", noon)]
+    folder = write_tables(spark, tmp_path / "in", lines)
+    with ThreadPoolExecutor(3) as pool:
+        jobs = [pool.submit(lambda job: job(spark, folder).collect(), job)
+                for job in (reports.full_book_report, reports.full_book_report, reports.report_export)]
+        one, other, exported = [sorted(map(tuple, job.result())) for job in jobs]
+    assert one == other and len(one) == 10 and ("topic_series", 30) in one
+    assert exported == sorted((name, fmt, n) for name, n in one for fmt in ("csv", "json"))
+    for name, count in one:
+        table = read_table(spark, name)
+        assert table.count() == count
+        for fmt in ("csv", "json"):
+            path = f"{reports.latest_export(spark)}/{fmt}/{name}"
+            assert read_export(spark, table.drop("run").schema, fmt, path).count() == count
+
+
+def test_report_from_text_files(spark, tmp_path, output_dir):
     folder = write_tables(spark, tmp_path / "in", [])
     (tmp_path / "dumps").mkdir()
     (tmp_path / "dumps" / "one.txt").write_text("A ship sails.\r\nISBN: 978\nIt comes home.\n")
-    previous = spark.conf.get("quire.output.dir")
-    spark.conf.set("quire.output.dir", str(tmp_path / "out"))
-    try:
-        rows = reports.text_file_report(spark, str(tmp_path / "dumps" / "*.txt"), folder).collect()
-        got = {r["report"]: r["row_count"] for r in rows}
-        assert got["ingest_books"] == 2 and got["topic_series"] == 30
-        assert got["corpus_summary"] == 1 and got["book_genres"] == 2
-        assert all((tmp_path / "out" / name / "_SUCCESS").exists() for name in got)
-    finally:
-        spark.conf.set("quire.output.dir", previous)
+    rows = reports.text_file_report(spark, str(tmp_path / "dumps" / "*.txt"), folder).collect()
+    got = {r["report"]: r["row_count"] for r in rows}
+    assert got["ingest_books"] == 2 and got["topic_series"] == 30
+    assert got["corpus_summary"] == 1 and got["book_genres"] == 2
+    assert all(read_table(spark, name).count() == count for name, count in got.items())
