@@ -21,6 +21,7 @@ from quire.llm.packing import pack_documents
 from quire.llm.simhash import near_duplicates
 from quire.llm.toxicity import TOXIC_AT, fit_toxicity, toxicity_of
 from quire.llm.url_filter import Rule, judge_urls
+from quire.llm.vector_dedup import near_vectors
 from quire.llm.warc import payload_digest, read_archives, write_archives
 from quire.session import checkpoint_root
 from quire.sources.tables import read_documents, table_path
@@ -115,6 +116,11 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_inner_products(vectors, F.col("vec_id") % 100 == 0, k=10)
 
 
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of each label: links and component of every one."""
+    return near_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")), least_cosine=0.93)
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by the rules or by what they teach."""
     return judge_urls(spark.read.parquet(table_path(tables_dir, "pages")), URL_RULES)
