@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import s1_count, w1_count
 from quire.operators import stats
+from quire.operators.periods import daily_summaries, period_figures
 from quire.operators.registry import file_corpus
 from quire.plans.ingest import BOOKS_CTE_SQL, load_books, stable_books
-from quire.sources.tables import read_dump_files
+from quire.sources.tables import read_dump_files, read_dump_lines
 from quire.sources.warehouse import write_table
 
 KEY = ["file", "book_no"]
@@ -140,6 +141,13 @@ def book_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(profile, "book_profile", sort_within=KEY)
 
 
+def period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books, distinct words and median sentence length of the last 7, 30 and 90 days at
+    each landing day. The days' summaries are stored as table ``daily_summaries``."""
+    summaries = daily_summaries(stable_books(spark, tables_dir), read_dump_lines(spark, tables_dir))
+    return period_figures(write_table(summaries, "daily_summaries"))
+
+
 def book_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``length_bucket, books, words``: books grouped by W1 word count into
     powers of two (bucket ``b`` holds counts from ``2**b`` to
