@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.llm import hard_negatives as hard_negatives_module
-from quire.llm import tiles, vector_dedup
+from quire.llm import vector_dedup
 from quire.llm.hard_negatives import hard_negatives
 from quire.llm.vector_dedup import near_vectors
+from quire.operators import tiles
 
 # ``node`` and ``tile`` are names that operators might use inside.
 SCHEMA = "vec_id long, embedding array<double>, label int, node int, tile string"
