@@ -20,6 +20,8 @@ PRIME = (1 << 31) - 1
 _BASES = (1_000_003, 1_812_433_253 % PRIME)
 #: Code points of the spans that a fingerprint samples.
 SPAN_CHARS = 16
+#: Texts of fewer code points (first) sample shorter spans (second) too.
+SHORTER_SPANS = ((128, 4), (32, 2))
 #: Samples in a fingerprint; each holds the least of its share of the span hashes.
 SAMPLES = 64
 _EMPTY = 0xFFFF
@@ -80,9 +82,10 @@ class PrefixHashes:
     def samples(self) -> np.ndarray:
         """The least span hash in each of ``SAMPLES`` classes, as 16 bits."""
         out = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
-        if self.size:
-            starts = np.arange(max(1, self.size - SPAN_CHARS + 1))
-            spans = self.spans(starts, np.minimum(starts + SPAN_CHARS, self.size))
+        sizes = [SPAN_CHARS, *[chars for below, chars in SHORTER_SPANS if self.size < below]]
+        for chars in sizes if self.size else []:
+            starts = np.arange(max(1, self.size - chars + 1))
+            spans = self.spans(starts, np.minimum(starts + chars, self.size))
             spans = spans * np.uint64(0x9E3779B97F4A7C15)
             np.minimum.at(out, (spans >> np.uint64(58)).astype(np.int64), spans)
         kept = (out >> np.uint64(20)).astype(np.int64) % _EMPTY

@@ -82,28 +82,47 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+                   ) -> tuple[np.ndarray, np.ndarray]:
+    """(one place of each distinct span, the distinct span of each place).
+
+    Spans follow each other without gaps. Their hashes are only a guess, which is
+    checked byte by byte.
+    """
+    _, at, where = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    size, first = ends - starts, at[where]
+    if (size == size[first]).all():
+        shift = np.repeat(starts[first] - starts, size)
+        begin = int(starts[0]) if len(starts) else 0
+        if (data[begin:] == data[np.arange(begin, begin + len(shift)) + shift]).all():
+            return at, where
+    known: dict[bytes, int] = {}
+    text = data.tobytes()
+    where = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip(starts, ends)])
+    return np.unique(where, return_index=True)[1], where
+
+
 class Encoder:
     """Encodes slices of texts, each distinct chunk once."""
 
     def __init__(self, tokenizer: tiktoken.Encoding):
         self._tokenizer = tokenizer
-        self._known: dict[int, list[int]] = {}
+        self._known: dict[bytes, list[int]] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(token ids of all rows, each row's with its end token; token offsets of the rows)."""
         starts = chunk_starts(data, offsets)
         ends = np.append(starts[1:], len(data))
-        names, at, where = np.unique(span_hashes(data, starts, ends), return_index=True,
-                                     return_inverse=True)
+        at, where = distinct_spans(data, starts, ends)
         text = data.tobytes()
         if len(self._known) > REMEMBERED:
             self._known.clear()
         known, encode, found = self._known, self._tokenizer.encode, []
-        for name, a, b in zip(names.tolist(), starts[at].tolist(), ends[at].tolist()):
-            ids = known.get(name)
+        for a, b in zip(starts[at].tolist(), ends[at].tolist()):
+            chunk = text[a:b]
+            ids = known.get(chunk)
             if ids is None:
-                ids = known[name] = encode(text[a:b].decode(errors="replace"),
-                                           allowed_special="all")
+                ids = known[chunk] = encode(chunk.decode(errors="replace"), allowed_special="all")
             found.append(ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))

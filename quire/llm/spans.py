@@ -11,8 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLICE_BYTES = 1 << 21
+#: Longest span whose hash comes from the running sum.
+SUMMED_BYTES = 32
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -62,11 +65,17 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each span ``data[start:end]``, from one running sum modulo 2**64."""
+    """64-bit hash of each span ``data[start:end]``, from one running sum modulo 2**64.
+
+    Long spans can be built so that such sums agree, so these few are hashed one by one.
+    """
     power, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+    hashes = mixed((sums[ends] - sums[starts]) * inverse[starts])
+    for long in np.flatnonzero(ends - starts > SUMMED_BYTES):
+        hashes[long] = xxhash.xxh64_intdigest(data[starts[long]:ends[long]].tobytes())
+    return hashes
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray

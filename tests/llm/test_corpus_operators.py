@@ -17,9 +17,10 @@ from quire.llm.fingerprints import PrefixHashes, fingerprint_edits, likeness
 from quire.llm.knn_join import top_inner_products
 from quire.llm.language_id import fit_language_filters, language_of
 from quire.llm.mixing import mix_sources, word_count
-from quire.llm.packing import pack_documents
+from quire.llm.packing import distinct_spans, pack_documents
 from quire.llm.queries import tokenizer_definition
 from quire.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
+from quire.llm.spans import span_hashes
 from quire.llm.toxicity import fit_toxicity, toxicity_of
 from quire.llm.url_filter import Rule, fit_url_model, host_of, judge_urls, path_of
 from quire.llm.warc import read_archives, write_archives
@@ -242,6 +243,10 @@ def test_prefix_hashes():
     near, far = long.replace("lamp", "LAMP", 2), sentence(2, 400, [w.upper() for w in WORDS])
     prints = [PrefixHashes(t).fingerprint() for t in (long, near, far)]
     assert likeness(prints[0], prints[1]) > 0.7 > 0.2 > likeness(prints[0], prints[2])
+    for text, edited, other in (("abcdefghijklmnopqrst", "abcdefghijKLMNOPQRST", "01234567890123456789"),
+                                ("river", "riXYZ", "01234")):
+        same, near, far = (PrefixHashes(t).fingerprint() for t in (text, edited, other))
+        assert likeness(same, near) > 0.05 > likeness(same, far)
 
 
 def test_edits(spark, odd, none):
@@ -280,6 +285,18 @@ def test_archives_round_trip(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+# Two words whose letters differ everywhere, but whose polynomial sums agree modulo 2**64.
+TWINS = ["".join(letters[i.bit_count() % 2] for i in range(1 << 11)) for letters in ("ab", "ba")]
+
+
+def test_words_with_equal_sums_stay_apart():
+    data = np.frombuffer("".join(TWINS).encode(), np.uint8)
+    starts, ends = np.array([0, 2048]), np.array([2048, 4096])
+    assert len(set(span_hashes(data, starts, ends).tolist())) == 2
+    at, where = distinct_spans(np.tile(data, 2), np.arange(0, 8192, 2048), np.arange(2048, 8193, 2048))
+    assert (at.tolist(), where.tolist()) in (([0, 1], [0, 1, 0, 1]), ([1, 0], [1, 0, 1, 0]))
+
+
 def test_packing_keeps_every_token(spark, none):
     from tokenizers import Tokenizer
     definition = tokenizer_definition()
@@ -287,7 +304,8 @@ def test_packing_keeps_every_token(spark, none):
     draw = random.Random(5)
     signs = ["word", "Don't", " ", "  ", "\n", "\n\n", "\t", ".", ",", "é", "\u00a0", "\u3000", "漢",
              "😀", "12", "<|endoftext|>", "'s", "\r\n", ")", "\u2003", "\x1c"]
-    texts = [*ODD, *["".join(draw.choices(signs, k=draw.randrange(60))) for _ in range(400)]]
+    texts = [*ODD, *["".join(draw.choices(signs, k=draw.randrange(60))) for _ in range(400)],
+             *TWINS]
     pieces = pack_documents(table(spark, texts), definition).collect()
     found: dict[int, dict[int, bytes]] = {}
     bins: dict[int, list] = {}
