@@ -163,6 +163,20 @@ def test_scores_beat_token_counts_on_held_out_texts(spark, odd, none):
     assert score_texts(none, F.lit(True)).count() == 0
 
 
+def test_gibberish_takes_more_bits_than_prose(spark):
+    draw = random.Random(7)
+    junk = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=draw.choice([7, 64])))
+                     for _ in range(30)) for _ in range(20)]
+    # Words like those of the corpus, but new to it, lie in between.
+    new = [" ".join(draw.choice(WORDS)[:3] + draw.choice(WORDS)[-3:] for _ in range(60)) for _ in range(20)]
+    texts = [sentence(i, 300) for i in range(120)] + new + junk
+    rows = {r["doc_id"]: r["bits_per_byte"]
+            for r in score_texts(table(spark, texts), F.col("doc_id") < 100).collect()}
+    prose, made_up, random_letters = (max(rows[i] for i in range(100, 120)),
+                                      [rows[i] for i in range(120, 140)], min(rows[i] for i in range(140, 160)))
+    assert prose < min(made_up) and max(made_up) < random_letters and random_letters > 4
+
+
 def test_neighbours_match_all_products(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(300, 8)).round(2).tolist()
