@@ -16,6 +16,7 @@ from quire.operators.passages import shared_passages
 from quire.operators.periods import daily_summaries, period_figures
 from quire.operators.phrases import frequent_phrases
 from quire.operators.similarity import similar_texts
+from quire.operators.trends import trend_breaks
 from quire.plans import discovery, statistics
 from quire.plans.ingest import load_books
 
@@ -171,3 +172,43 @@ def test_longest_period_of_the_tables(spark):
     books = load_books(spark, data_dir("sf0.01")).count()
     assert got.where("distinct_words_approx is null or books < 1").count() == 0
     assert 0 < got.agg(F.max("books")).first()[0] <= books
+
+
+def direct_breaks(dated):
+    years = sorted({y for y, b in dated if w2(b)})
+    total, rows = Counter(), defaultdict(Counter)
+    for year, book in dated:
+        for w in w2(book):
+            total[year] += 1
+            rows[w][year] += 1
+    out = {}
+    for word, seen in rows.items():
+        scores = {}
+        for year in years[1:]:
+            a, c = (sum(n for y, n in t.items() if y < year) for t in (seen, total))
+            b, d = (sum(n for y, n in t.items() if y >= year) for t in (seen, total))
+            terms = [x * math.log(x * (c + d) / (side * (a + b))) for x, side in ((a, c), (b, d)) if x]
+            scores[year] = (2 * sum(terms), a / c, b / d, a + b)
+        if scores:
+            top = max(s[0] for s in scores.values())
+            year = min(y for y, s in scores.items() if s[0] >= top - 1e-6)
+            out[word] = (year, *scores[year])
+    return out
+
+
+def test_breaks_match_all_years(spark):
+    draw = random.Random(9)
+    dated = [(draw.choice([1950, 1951, 1980, 2004]), " ".join(draw.choices("abcdefgh", k=30))) for _ in range(20)]
+    dated += [(1980 + i % 2 * 24, "new. new word") for i in range(4)] + [(1900, "..."), (1951, "old old")]
+    rows = spark.createDataFrame(dated, "year int, book string")
+    want = direct_breaks(dated)
+    got = {r["word"]: tuple(r)[1:] for r in trend_breaks(rows).collect()}
+    assert set(got) == set(want) and got["new"][0] == 1980
+    for word, row in want.items():
+        assert got[word] == pytest.approx(row)
+    assert trend_breaks(rows.where("year = 1950")).count() == trend_breaks(rows.limit(0)).count() == 0
+
+
+def test_breaks_of_the_tables(spark):
+    found = discovery.word_trend_breaks(spark, data_dir("odd"))
+    assert found.count() == found.where("score >= 0 and count > 0 and break_year > 1000").count() > 0
