@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from quire.llm.packing import distinct_spans, pack_documents
 from quire.llm.queries import tokenizer_definition
 from quire.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 from quire.llm.spans import span_hashes
-from quire.llm.toxicity import fit_toxicity, toxicity_of
+from quire.llm.toxicity import fit_toxicity, learn_models, toxicity_of
 from quire.llm.url_filter import Rule, fit_url_model, host_of, judge_urls, path_of
 from quire.llm.warc import read_archives, write_archives
 
@@ -129,6 +130,44 @@ def test_toxicity(spark, odd, none):
     assert none.select(toxicity_of("text", model)).count() == 0
 
 
+def test_toxicity_ratios_match_a_direct_calculation(spark):
+    # "dreadful" and "awful" are made up as the words of toxic texts.
+    draw = random.Random(5)
+    rows = [(sentence(i, 30, WORDS[:6]) + draw.choice([" dreadful river", " awful", ""]) * (i % 3 == 0),
+             int(i % 3 == 0)) for i in range(600)]
+    model = learn_models(spark.createDataFrame(rows, "text string, toxic int"))
+    pairs: dict[tuple[str, str], list[int]] = {}
+    for text, toxic in rows:
+        words = ["", *text.split()]
+        for pair in set(zip(words, words[1:])):
+            pairs.setdefault(pair, [0, 0])[toxic] += 1
+    total = [sum(n[c] for n in pairs.values()) for c in (0, 1)]
+
+    def ended(w, c):
+        return sum(n[c] for pair, n in pairs.items() if pair[1] == w)
+
+    held = [sum(max(ended(w, c) - 2, 0) for w in {p[1] for p in pairs}) for c in (0, 1)]
+    spread = (2 - held[0] / total[0] - held[1] / total[1]) / 2 / (len(pairs) + 200)
+
+    def chance(before, word, c):
+        after = {pair: n for pair, n in pairs.items() if pair[0] == before}
+        kept = {pair: [max(k - 50, 0) for k in n] for pair, n in after.items()}
+        both = sum(map(sum, kept.values()))
+        seen = both / max(sum(map(sum, after.values())), 1)
+        kinds = sum(pair[1] == word for pair in pairs)
+        alone = max(ended(word, c) - 2, 0) / total[c] + spread * (kinds + 200)
+        if not both:
+            return alone
+        own = kept.get((before, word), [0, 0])
+        return (seen * (own[c] + 200 * sum(own) / both) / (sum(k[c] for k in kept.values()) + 200)
+                + (1 - seen) * alone)
+
+    for text in ("river dreadful river stone", "awful", "lamp green unseen river quiet"):
+        words = ["", *text.split()]
+        ratios = [np.log(chance(*pair, 1) / chance(*pair, 0)) for pair in zip(words, words[1:])]
+        assert model.contrasts(pa.array([text]))[0] == pytest.approx([max(ratios), np.mean(ratios)])
+
+
 def test_toxicity_keeps_the_natural_ratio_in_small_samples(spark):
     # An eighth of the texts is toxic; as many ordinary ones hold the same word.
     texts = [sentence(i, 12) + (" dreadful" if i % 8 < 2 else "") for i in range(6000)]
