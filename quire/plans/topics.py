@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.operators import coherence
 from quire.operators import topics as t
 from quire.operators.genres import label_genres
 from quire.operators.series import topic_series as series_of_topics
@@ -86,6 +87,13 @@ def genre_topic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_profile(labelled, tm.mixtures())
 
 
+def topic_coherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic_id, terms, coherence``: how well each topic's ten heaviest terms belong
+    together, to tell meaningful topics from noise."""
+    tm = fitted_model(spark, tables_dir)
+    return coherence.topic_coherence(tm.tokens, t.topic_top_terms(tm.term_weights(), 10), tm.k)
+
+
 def topic_count_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``topics, train_books, test_books, test_tokens, log_perplexity``: how well models
     with 5 to 30 topics predict unseen books, to choose the number of topics."""
