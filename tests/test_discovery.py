@@ -86,6 +86,13 @@ def test_similar_texts_match_all_pairs(spark, monkeypatch, block, step):
     check_similar(similar_texts(spark.createDataFrame(rows, SCHEMA)).collect(), distinct(rows))
 
 
+def test_similar_texts_are_not_shuffled_for_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_TEXTS", 3)
+    plan = similar_texts(spark.createDataFrame(library(5), SCHEMA))._jdf.queryExecution().sparkPlan().toString()
+    # Blocks of texts are read where they are saved; only the partners found are shuffled.
+    assert "CartesianProduct" in plan and "FlatMapGroups" not in plan
+
+
 def test_similar_books_of_the_tables(spark):
     rows = [tuple(r) for r in load_books(spark, data_dir("odd")).select("file", "book_no", "book").collect()]
     check_similar(discovery.similar_books(spark, data_dir("odd")).collect(), distinct(rows))
