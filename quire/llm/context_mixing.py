@@ -41,9 +41,8 @@ LETTER_LAGS = 3
 LETTER_CONTEXTS = 4096
 #: Taken from every token's count and left to the words that its class does not hold yet.
 DISCOUNT = 0.75
-#: Texts that the first weights are learned from, about.
-WARM_UP_TEXTS = 2000
-SAMPLE_TASKS = 3
+#: Added to the curvature of the weights, so that little text moves them little.
+STEADINESS = 10.0
 LEARNING_RATE = 0.004
 CORRECTION_RATE = 0.02
 _CORRECTIONS = 24
@@ -51,6 +50,8 @@ _CORRECTIONS = 24
 _SCORED_BYTES = 1 << 22
 #: Tokens whose predictions are looked up at a time.
 _STEP_TOKENS = 1 << 16
+#: Tokens whose slopes are summed at a time; their numbers fit a processor's cache.
+_SUMMED_TOKENS = 1 << 14
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _CONTEXTS = LAGS + 2
@@ -231,39 +232,76 @@ def _count_contexts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table[:_ROWS], table[_ROWS:]
 
 
-def _first_weights(texts: DataFrame, odds: np.ndarray, letter_odds: np.ndarray
+def other_predictors(seen: np.ndarray) -> np.ndarray:
+    """Log-odds of a 1 from all counts but one, by the bits up to and with the one predicted.
+
+    The count left out is that of the token itself, which would speak for what it did.
+    """
+    odds = np.zeros((len(seen), 2 * CLASSES), np.float32)
+    level = seen.astype(float)
+    for depth in reversed(range(BITS)):
+        zero, one = level[:, 0::2], level[:, 1::2]
+        nodes = odds[:, 2 << depth:4 << depth]
+        nodes[:, 0::2] = np.log((one + 0.4) / (np.maximum(zero - 1, 0) + 0.4))
+        nodes[:, 1::2] = np.log((np.maximum(one - 1, 0) + 0.4) / (zero + 0.4))
+        level = zero + one
+    return odds
+
+
+def slopes(kinds: np.ndarray, contexts: np.ndarray, odds: np.ndarray, weights: np.ndarray
+           ) -> np.ndarray:
+    """Slope and curvature of the log probability of all bits at ``weights``.
+
+    One table for each bit's place: a row of slopes above the matrix of curvatures.
+    """
+    size = contexts.shape[1]
+    found = np.zeros((BITS, size + 1, size))
+    for start in range(0, len(kinds), _SUMMED_TOKENS):
+        code = kinds[start:start + _SUMMED_TOKENS] + CLASSES
+        rows = np.ascontiguousarray(contexts[start:start + _SUMMED_TOKENS].T) * (2 * CLASSES)
+        for place in range(BITS):
+            nodes = code >> (BITS - 1 - place)
+            inputs = odds.ravel().take(rows + nodes)
+            p = 1 / (1 + np.exp(-np.clip(weights[place] @ inputs, -11, 11)))
+            found[place, 0] += inputs @ ((nodes & 1).astype(np.float32) - p)
+            found[place, 1:] += (inputs * (p * (1 - p))) @ inputs.T
+    return found
+
+
+def _first_weights(texts: DataFrame, seen: np.ndarray, letters_seen: np.ndarray
                    ) -> tuple[np.ndarray, np.ndarray]:
     """Weights to start every text, and every new word, with.
 
-    They are the mean of those that sample texts, and their distinct words, end with.
+    They are one Newton step from equal weights towards those that suit all texts, and
+    their distinct words, best.
     """
     starts = [np.full((BITS, n), 0.25, np.float32) for n in (_CONTEXTS, LETTER_LAGS + 1)]
+    odds, letter_odds = other_predictors(seen), other_predictors(letters_seen)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words_found, letters_found = (np.zeros((BITS, w.shape[1] + 1, w.shape[1])) for w in starts)
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
                 words, kinds, rows = tokens_of(data, offsets)
-                once = np.unique(words, return_index=True)[1]
-                found = []
-                for start, table, parts in (
-                        (starts[0], odds, (kinds, contexts_of(words, kinds, rows), rows)),
-                        (starts[1], letter_odds, letters_of(data, offsets, once, rows))):
-                    weights = start
-                    for _ in range(2):
-                        weights = mix_bits(*parts, table, weights)[1].astype(np.float32)
-                    found.append(weights.ravel())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([float(len(rows))]),
-                     pa.array([np.concatenate(found).astype(float)], pa.list_(pa.float64()))],
-                    names=["texts", "weights"])
-
-    # Few tasks for a small sample: each takes as long as its longest text.
-    found = texts.repartition(SAMPLE_TASKS).mapInArrow(learn, "texts double, weights array<double>").toPandas()
-    if found.empty:
+                words_found += slopes(kinds, contexts_of(words, kinds, rows), odds, starts[0])
+                letters, before, _ = letters_of(data, offsets, np.unique(words, return_index=True)[1],
+                                                rows)
+                letters_found += slopes(letters, before, letter_odds, starts[1])
+        parts = np.concatenate([words_found.ravel(), letters_found.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array(parts)],
+                                         names=["place", "part"])
+
+    sums = texts.mapInArrow(learn, "place long, part double").groupBy("place").agg(
+        F.sum("part").alias("part")).toPandas().sort_values("place")["part"].to_numpy()
+    if not len(sums):
         return starts[0], starts[1]
-    mean = np.average(np.stack(found["weights"]), axis=0, weights=found["texts"]).astype(np.float32)
-    return tuple(part.reshape(start.shape) for part, start in zip(
-        np.split(mean, [starts[0].size]), starts))
+    tables = np.split(sums, [BITS * (_CONTEXTS + 1) * _CONTEXTS])
+    weights = []
+    for start, table in zip(starts, tables):
+        table = table.reshape(BITS, -1, start.shape[1])
+        curve = table[:, 1:] + STEADINESS * np.eye(start.shape[1])
+        weights.append((start + np.linalg.solve(curve, table[:, 0, :, None])[:, :, 0]).astype(np.float32))
+    return weights[0], weights[1]
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id",
@@ -302,11 +340,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id",
     names = names[order]
     seen = frequent["seen"].to_numpy(float)[order]
     logs, model_logs = (np.append(np.log10(seen + x), 0.0) for x in (1, -DISCOUNT))
-    odds, letter_odds = map(bit_predictors, _count_contexts(texts))
-    part = min(1.0, WARM_UP_TEXTS / max(1, texts.count()))
-    chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < part * (1 << 20)
-    weights, letter_weights = _first_weights(docs.where(F.col("learn") & chosen).select("text"), odds,
-                                             letter_odds)
+    followers = _count_contexts(texts)
+    odds, letter_odds = map(bit_predictors, followers)
+    weights, letter_weights = _first_weights(texts, *followers)
     log_room, log_spare, log_told = np.log10(room), np.log10(spare), np.log10(told)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,12 +355,18 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id",
                 model = mix_bits(kinds, contexts_of(words, kinds, rows), rows, odds, weights)[0]
                 model = model / math.log(10) + row_sums(model_logs[at] - log_room[kinds], rows)
                 rare = np.flatnonzero(~known)
-                _, once, which = np.unique(words[rare], return_index=True, return_inverse=True)
-                spelt = mix_bits(*letters_of(data, offsets, rare[once], rows), letter_odds,
-                                 letter_weights)[0] if len(rare) else np.zeros(1)
-                letters = np.minimum(spelt[which] / math.log(10) - log_told[kinds[rare]], 0)
                 new = log_spare[kinds[rare]]
                 count = len(rows) - 1
+                # The corpus holds every word of a learning text, so none of these is spelt.
+                learnt = batch.column(2).slice(first, count).to_numpy(zero_copy_only=False)
+                spell = np.flatnonzero(~np.repeat(learnt, np.diff(rows))[rare])
+                letters = np.zeros(len(rare))
+                if len(spell):
+                    _, once, which = np.unique(words[rare[spell]], return_index=True, return_inverse=True)
+                    spelt = mix_bits(*letters_of(data, offsets, rare[spell[once]], rows), letter_odds,
+                                     letter_weights)[0]
+                    letters[spell] = np.minimum(
+                        spelt[which] / math.log(10) - log_told[kinds[rare[spell]]], 0)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(number + np.arange(count)), batch.column(0).slice(first, count),
                      pa.array(np.diff(offsets)), pa.array(np.diff(rows)),
@@ -339,7 +381,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id",
                 number += count
 
     kind = docs.schema["id"].dataType.simpleString()
-    scored = docs.select("id", "text").mapInArrow(
+    scored = docs.select("id", "text", "learn").mapInArrow(
         score, f"row long, id {kind}, bytes long, n_tokens long, known long, logs double, "
                "model double, rare array<struct<token:long,new:double,letters:double>>").checkpoint()
     # Tokens too rare to be sent around meet their counts in a join; the rest is new.

@@ -202,6 +202,14 @@ def test_scores_beat_token_counts_on_held_out_texts(spark, odd, none):
     assert score_texts(none, F.lit(True)).count() == 0
 
 
+def test_scores_learn_from_every_text_whatever_its_id(spark):
+    texts = [sentence(i, 12 + i % 30, WORDS[i % 3:]) for i in range(3000)]
+    docs = table(spark, texts)
+    first, second = ([r["score"] for r in score_texts(rows, F.lit(True)).orderBy("doc_id").collect()]
+                     for rows in (docs, docs.withColumn("doc_id", F.col("doc_id") + 50_000)))
+    assert first == pytest.approx(second, rel=1e-6)
+
+
 def test_gibberish_takes_more_bits_than_prose(spark):
     draw = random.Random(7)
     junk = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=draw.choice([7, 64])))
