@@ -50,14 +50,16 @@ def build_vocabulary(tokens: DataFrame, size: int = VOCAB_SIZE, min_df: int = MI
     """``term_id, term, tf, df``: the ``size`` most frequent terms among
     those held by at least ``min_df`` books, ties by term.
 
-    Token counts are pre-aggregated per book, then per term; the top-k keeps
-    each task's best ``size`` rows before the final merge.
+    Each book gives its tokens twice, once all and once without repeats, so that one
+    count by term yields both figures and no task holds the terms of every book. The
+    top-k keeps each task's best ``size`` rows before the final merge.
     """
-    per_book = (tokens.select(*key, F.explode("tokens").alias("term"))
-                .groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n")))
-    per_term = (per_book.groupBy("term")
-                .agg(F.sum("n").cast("bigint").alias("tf"),
-                     F.count(F.lit(1)).cast("bigint").alias("df"))
+    lists = F.array(F.struct(F.lit(False).alias("once"), F.col("tokens").alias("terms")),
+                    F.struct(F.lit(True).alias("once"), F.array_distinct("tokens").alias("terms")))
+    per_term = (tokens.select(F.explode(lists).alias("list"))
+                .select("list.once", F.explode("list.terms").alias("term"))
+                .groupBy("term")
+                .agg(F.count_if(~F.col("once")).alias("tf"), F.count_if("once").alias("df"))
                 .where(F.col("df") >= min_df))
     top = per_term.orderBy(F.desc("tf"), F.asc("term")).limit(size)
     # The window sees at most ``size`` rows.

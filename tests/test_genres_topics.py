@@ -112,3 +112,11 @@ def test_lda_recovers_two_planted_topics(spark):
     assert len(even) == 1 and len(odd) == 1 and even != odd
     weights = tm.term_weights().groupBy("topic_id").agg(F.sum("weight").alias("s")).collect()
     assert all(abs(r["s"] - 1) < 1e-6 for r in weights)
+
+
+def test_vocabulary_is_counted_by_term_alone(spark):
+    rows = [("a", 1, ["x", "x", "y", ""]), ("a", 2, ["x", "z", "", ""]), ("b", 1, []), ("b", 2, None)]
+    found = t.build_vocabulary(spark.createDataFrame(rows, "file string, book_no long, tokens array<string>"))
+    assert [tuple(r) for r in found.orderBy("term_id").collect()] == [(0, "", 3, 2), (1, "x", 3, 2)]
+    # A table of every book's terms in a task would grow with the corpus, not with its words.
+    assert "Aggregate [file" not in found._jdf.queryExecution().optimizedPlan().toString()
