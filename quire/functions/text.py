@@ -24,6 +24,8 @@ space listed above.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,8 +33,9 @@ from pyspark.sql import functions as F
 MARKER = r"isbn|copyright [0-9]{4}"
 
 # Characters that survive cleaning: lower-case ASCII letters, digits, the
-# three end marks and ASCII white space.
-_DELETED_BY_CLEANING = r"[^a-z0-9.!?\t\n\x0B\f\r ]"
+# three end marks and ASCII white space. Each is listed by itself, as Java tests
+# listed characters with one look at a table, but ranges one after the other.
+_DELETED_BY_CLEANING = rf"[^{ascii_lowercase}{digits}.!?\t\n\x0B\f\r ]"
 
 # Accented lower-case vowels and the plain vowel each folds to.
 ACCENTED_VOWELS = "àáâãäåèéêëìíîïòóôõöùúûüýÿ"

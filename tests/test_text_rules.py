@@ -1,5 +1,7 @@
 """Word, sentence, cleaning and segmentation rules on small hand-built rows."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,20 @@ def test_cleaning(spark, raw, plain, folded):
     assert (row["a"], row["b"]) == (plain, folded)
 
 
+def test_cleaning_takes_about_as_long_as_a_search_for_end_marks(spark):
+    def seconds(pattern):
+        search = spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern).matcher(
+            "only plain words " * 100_000)
+        times = []
+        for _ in range(8):
+            start = time.perf_counter()
+            assert not search.reset().find()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(tx._DELETED_BY_CLEANING) < 8 * seconds("[.!?]")
+
+
 def test_cleaning_is_idempotent(spark):
     df = one_col(spark, ["Ünïcode — “quotes” and ß!", "plain text. ok?"])
     once = df.select(tx.clean_text("t").alias("t"))
