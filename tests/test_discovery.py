@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from quire.operators import similarity
-from quire.operators.passages import shared_passages
+from quire.operators.passages import _runs, shared_passages
 from quire.operators.periods import daily_summaries, period_figures
 from quire.operators.phrases import frequent_phrases
 from quire.operators.similarity import similar_texts
@@ -219,3 +219,18 @@ def test_breaks_match_all_years(spark):
 def test_breaks_of_the_tables(spark):
     found = discovery.word_trend_breaks(spark, data_dir("odd"))
     assert found.count() == found.where("score >= 0 and count > 0 and break_year > 1000").count() > 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_runs_are_hashed_from_hashes_of_their_words(spark):
+    texts = spark.createDataFrame([(1, "a b c d".split()), (2, "x b c d".split()), (3, ["a"])],
+                                  "text_no bigint, tokens array<string>")
+    runs = _runs(texts, 3)
+    places = defaultdict(set)
+    for r in runs.collect():
+        places[r["h"], r["g"]].add((r["text_no"], r["at"]))
+    assert sorted(map(sorted, places.values())) == [[(1, 0)], [(1, 1), (2, 1)], [(2, 0)]]
+    assert "slice(tokens" not in _plan(runs)
