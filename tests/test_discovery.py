@@ -14,7 +14,7 @@ from conftest import data_dir
 from quire.operators import similarity
 from quire.operators.passages import _runs, shared_passages
 from quire.operators.periods import daily_summaries, period_figures
-from quire.operators.phrases import frequent_phrases
+from quire.operators.phrases import _frequent, _pairs, frequent_phrases
 from quire.operators.similarity import similar_texts
 from quire.operators.trends import trend_breaks
 from quire.plans import discovery, statistics
@@ -225,6 +225,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_phrases_are_counted_without_sorting_their_places(spark):
+    pieces = spark.createDataFrame([(1, 0, ["a", "b", "a", "b"]), (2, 0, ["a", "b"])],
+                                   "text bigint, piece int, tokens array<string>")
+    found = _frequent(_pairs(pieces.repartition(3, "text")), 2)
+    assert [(r["texts"], r["count"]) for r in found.collect()] == [(2, 3)]
+    assert "SortAggregate" not in _plan(found)
+    # Places lie together by text: only the texts and the counted phrases move.
+    assert _plan(found).split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 2
+
+
 def test_runs_are_hashed_from_hashes_of_their_words(spark):
     texts = spark.createDataFrame([(1, "a b c d".split()), (2, "x b c d".split()), (3, ["a"])],
                                   "text_no bigint, tokens array<string>")
