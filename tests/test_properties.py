@@ -1,5 +1,7 @@
 """Cross-job invariants and plan checks on the smallest table set."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,12 @@ def test_ingest_scans_shuffles_and_cleans_lines_once(spark, sf):
     shuffles = [line for line in plan.splitlines() if "REPARTITION" in line]
     assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1
     assert plan.count("regexp_replace(lower(") == 1
+
+
+def test_ingest_orders_lines_within_their_chunk(spark, sf):
+    books = ingest.load_books(spark, sf)
+    books.collect()
+    plan = books._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    by_line = [line for line in plan.splitlines()
+               if "line_no" in line and re.search(r"[-*)] *(Sort|SortAggregate|Window)\b", line)]
+    assert by_line == []
