@@ -49,6 +49,24 @@ def book_word_frequencies(books: DataFrame, key: list[str] = KEY, col: str = "bo
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def word_counts_within(rows: DataFrame, key: list[str] = KEY, col: str = "book") -> DataFrame:
+    """key, ``word, count``: occurrences of each W2 word within each row's text.
+
+    For texts whose key is unique. Each row's words are sorted and the lengths of their
+    runs taken, so a task holds the words of one text at a time, not those of all.
+    """
+    ordered = rows.select(*key, F.sort_array(w1_words(strip_end_marks(col))).alias("words")).where(
+        F.size("words") > 0)
+    starts = ordered.select(*key, "words", F.filter(
+        F.sequence(F.lit(0), F.size("words") - 1),
+        lambda i: ~F.get("words", i).eqNullSafe(F.get("words", i - 1))).alias("starts"))
+    runs = F.transform("starts", lambda start, i: F.struct(
+        F.get("words", start).alias("word"),
+        (F.coalesce(F.get("starts", i + 1), F.size("words")) - start).cast("bigint")
+        .alias("count")))
+    return starts.select(*key, F.inline(runs))
+
+
 def distinct_words_per_book(books: DataFrame, key: list[str] = KEY,
                             col: str = "book") -> DataFrame:
     """key, ``distinct_words``: distinct W2 words in each book.

@@ -33,7 +33,7 @@ def book_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file, book_no, word, count``: W2 word counts within each book."""
-    return stats.book_word_frequencies(load_books(spark, tables_dir))
+    return stats.word_counts_within(load_books(spark, tables_dir))
 
 
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:

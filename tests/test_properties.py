@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from quire.operators import stats
 from quire.plans import genres, ingest, reports, statistics
 
 
@@ -73,3 +74,16 @@ def test_ingest_orders_lines_within_their_chunk(spark, sf):
     by_line = [line for line in plan.splitlines()
                if "line_no" in line and re.search(r"[-*)] *(Sort|SortAggregate|Window)\b", line)]
     assert by_line == []
+
+
+def test_book_words_are_counted_within_their_row(spark):
+    texts = spark.createDataFrame([("f", 0, "b a. a! ... !a"), ("f", 1, " .. "), ("f", 2, None),
+                                   ("g", 0, "a")], "file string, book_no bigint, book string")
+    counts = stats.word_counts_within(texts)
+    assert sorted(map(tuple, counts.collect())) == [("f", 0, "a", 3), ("f", 0, "b", 1), ("g", 0, "a", 1)]
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_jobs_count_book_words_without_a_table_of_all_books(spark, sf):
+    plan = statistics.book_word_frequencies(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "word#" in line]
